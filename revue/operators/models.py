@@ -25,6 +25,7 @@ from pyspark.ml.feature import (
     PolynomialExpansion,
     SQLTransformer,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices, Vectors
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.operators.cleaning import clean_reviews
-from revue.operators.features import fit_idf, fit_scale, row_hash, with_tfidf
+from revue.operators.features import fit_idf, fit_scale, kernel_monomials, row_hash, with_tfidf
 from revue.operators.resources import TextResources
 
 TOKENS_SQL = (
@@ -53,27 +54,35 @@ def _primes(n: int) -> list[int]:
     return found
 
 
-def kernel_slot_weights(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) -> list[float]:
-    """Weights over ``PolynomialExpansion(degree=3)`` slots giving the map of ``(gamma · x·y)³``.
+def kernel_slots(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) -> tuple[list[float], dict[tuple[int, ...], int]]:
+    """Weights over ``PolynomialExpansion(degree=3)`` slots giving the map of ``(gamma · x·y)³``,
+    and the slot of each degree-3 monomial (a sorted triple of feature indices).
 
     Each slot's monomial is identified by expanding a vector of distinct
     primes: the slot value factors uniquely into its variables. Degree-3
     slots get ``sqrt(gamma³ · m)`` (``m`` = distinct orderings), others 0.
     """
     primes = _primes(dim)
-    orderings = {}
+    combos = {}
     for size in (1, 2, 3):
         for combo in itertools.combinations_with_replacement(range(dim), size):
-            product = math.prod(primes[i] for i in combo)
-            counts = [combo.count(i) for i in set(combo)]
-            orderings[product] = (size, math.factorial(size) // math.prod(math.factorial(c) for c in counts))
+            combos[math.prod(primes[i] for i in combo)] = combo
     probe = spark.createDataFrame([(Vectors.dense([float(p) for p in primes]),)], ["x"])
     expanded = PolynomialExpansion(degree=3, inputCol="x", outputCol="p").transform(probe).first()["p"].toArray()
-    weights = []
-    for value in expanded:
-        size, m = orderings[int(round(value))]
-        weights.append(math.sqrt(gamma**3 * m) if size == 3 else 0.0)
-    return weights
+    weights, slot_of = [], {}
+    for slot, value in enumerate(expanded):
+        combo = combos[int(round(value))]
+        if len(combo) == 3:
+            m = math.factorial(3) // math.prod(math.factorial(combo.count(i)) for i in set(combo))
+            weights.append(math.sqrt(gamma**3 * m))
+            slot_of[combo] = slot
+        else:
+            weights.append(0.0)
+    return weights, slot_of
+
+
+def kernel_slot_weights(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) -> list[float]:
+    return kernel_slots(spark, dim, gamma)[0]
 
 
 @dataclass
@@ -84,6 +93,7 @@ class FeatureModel:
     idf: list[float]
     scale: list[float] | None = None
     kernel: list[float] | None = None
+    slots: list[int] | None = None
 
     def stages(self) -> list:
         stages = [
@@ -96,7 +106,8 @@ class FeatureModel:
             stages.append(ElementwiseProduct(scalingVec=Vectors.dense(self.scale), inputCol="tfidf", outputCol="scaled"))
         if self.kernel is not None:
             stages.append(PolynomialExpansion(degree=3, inputCol="scaled", outputCol="poly"))
-            stages.append(ElementwiseProduct(scalingVec=Vectors.dense(self.kernel), inputCol="poly", outputCol="kernel"))
+            stages.append(ElementwiseProduct(scalingVec=Vectors.dense(self.kernel), inputCol="poly", outputCol="kernel_full"))
+            stages.append(VectorSlicer(indices=self.slots, inputCol="kernel_full", outputCol="kernel"))
         return stages
 
     @property
@@ -122,10 +133,25 @@ def fit_features(
         sd = {r["term"]: r["sd"] for r in fit_scale(weights).collect()}
         model.scale = [1.0 / sd[t] if sd.get(t, 0.0) > 0 else 1.0 for t in terms]
     if kernel_gamma is not None:
-        model.kernel = kernel_slot_weights(spark, len(terms), kernel_gamma)
+        model.kernel, slot_of = kernel_slots(spark, len(terms), kernel_gamma)
+        model.slots = sorted(slot_of[combo] for combo in training_monomials(weights, terms))
     return model
 
 
+def training_monomials(weights: DataFrame, terms: list[str]) -> list[tuple[int, int, int]]:
+    """Sorted index triples of the degree-3 monomials that are non-zero in some training row.
+
+    A linear model with an L2 penalty keeps a zero weight on a feature that
+    is zero in every training row, so the kernel map keeps only these
+    slots: the fitted model is the same and the optimizer works in far
+    fewer dimensions. At most C(d + 2, 3) triples reach the driver.
+    """
+    index = {t: i for i, t in enumerate(terms)}
+    present = weights.select(F.explode(kernel_monomials(F.col("weights"), 1.0, "weight")).alias("k")).select("k.monomial").distinct()
+    triples = [tuple(sorted(index[t] for t in r["monomial"].split("*"))) for r in present.collect()]
+    return sorted(set(triples))
+
+
 def _reg_param(train: DataFrame, c: float) -> float:
     """MLlib's ``regParam`` for an L2 penalty of ``1/(2C)`` against summed loss."""
     return 1.0 / (c * train.count())
@@ -169,11 +195,15 @@ def fit_platt(
     the slope is constrained so that ``p1`` never decreases with the margin.
     """
     tagged = train.withColumn("_fold", F.pmod(row_hash(seed), F.lit(folds)))
-    held_out = None
-    for k in range(folds):
+
+    def held_out_margins(k: int) -> DataFrame:
         model = train_linear_svm(tagged.where(F.col("_fold") != k), features, label, c, max_iter)
-        scored = model.transform(tagged.where(F.col("_fold") == k)).select(margin().alias("margin"), F.col(label).alias("label"))
-        held_out = scored if held_out is None else held_out.unionByName(scored)
+        return model.transform(tagged.where(F.col("_fold") == k)).select(margin().alias("margin"), F.col(label).alias("label"))
+
+    parts = [held_out_margins(k) for k in range(folds)]
+    held_out = parts[0]
+    for part in parts[1:]:
+        held_out = held_out.unionByName(part)
     assembled = VectorAssembler(inputCols=["margin"], outputCol="m").transform(held_out)
     sigmoid = LogisticRegression(
         featuresCol="m", labelCol="label", regParam=0.0, family="binomial",

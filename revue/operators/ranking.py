@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revue.session import cut_lineage
+
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -17,11 +19,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     The numbered table is checkpointed first so both passes see the same
     partitioning even if tasks are retried.
     """
-    numbered = (
+    numbered = cut_lineage(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
-        .checkpoint(eager=True)
     )
     sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(

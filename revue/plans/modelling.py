@@ -13,7 +13,7 @@ from revue.operators import metrics as M
 from revue.operators import models as ML
 from revue.operators.resources import TextResources
 from revue.plans.common import labelled, raw_reviews
-from revue.session import run_folder
+from revue.session import cut_lineage, run_folder
 from revue.sources.reviews import read_resource
 
 BINARY_CLASSES = [0, 1]
@@ -41,7 +41,7 @@ def tfidf_rows(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf_rows(labelled(spark, data_dir).checkpoint(), vocab(spark, data_dir))
+    return tfidf_rows(cut_lineage(labelled(spark, data_dir)), vocab(spark, data_dir))
 
 
 def tfidf_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def tfidf_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Labelled reviews with a sentiment and their train/test split, checkpointed."""
     lab = labelled(spark, data_dir).where(F.col("sentiment").isNotNull())
-    return FT.train_test_split(lab, seed, TEST_SHARE).checkpoint()
+    return cut_lineage(FT.train_test_split(lab, seed, TEST_SHARE))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,17 +131,31 @@ def _train_one(spark, kind, train, test, vocabulary, res) -> tuple[ML.ReviewMode
     return model, scored.select("review_id", "label", "prediction", "probability")
 
 
+_TRAINED: dict[tuple, TrainedModels] = {}
+
+
 def train_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("logistic", "svm", "forest")) -> TrainedModels:
-    """Split labelled reviews, fit features on training rows only and train each model."""
-    lab = labelled_split(spark, data_dir)
-    train = lab.where(F.col("split") == "train")
-    test = lab.where(F.col("split") == "test")
-    vocabulary = vocab(spark, data_dir)
-    res = TextResources.load(spark, data_dir, sentiment=False)
-    models, scored = {}, {}
-    for kind in kinds:
-        models[kind], scored[kind] = _train_one(spark, kind, train, test, vocabulary, res)
-    return TrainedModels(models, scored)
+    """Split labelled reviews, fit features on training rows only and train each model.
+
+    Fitted models are kept for the rest of the session, so the reports that
+    need the same models (scores, calibration, comparison, saving) train
+    them once. Scored rows are written to the shared checkpoint folder.
+    """
+    found = {k: _TRAINED[(id(spark), data_dir, k)] for k in kinds if (id(spark), data_dir, k) in _TRAINED}
+    missing = tuple(k for k in kinds if k not in found)
+    if missing:
+        lab = labelled_split(spark, data_dir)
+        train = lab.where(F.col("split") == "train")
+        test = lab.where(F.col("split") == "test")
+        vocabulary = vocab(spark, data_dir)
+        res = TextResources.load(spark, data_dir, sentiment=False)
+        for kind in missing:
+            model, scored = _train_one(spark, kind, train, test, vocabulary, res)
+            found[kind] = TrainedModels({kind: model}, {kind: cut_lineage(scored)})
+            _TRAINED[(id(spark), data_dir, kind)] = found[kind]
+    return TrainedModels(
+        {k: found[k].models[k] for k in kinds}, {k: found[k].scored[k] for k in kinds}
+    )
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

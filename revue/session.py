@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; applied only where the session leaves them unset.
 DEFAULT_CONF = {
@@ -17,7 +17,7 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "revue", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and the web UI off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
@@ -49,3 +49,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and start a new lineage from it.
+
+    The reliable checkpoint survives the loss of executors, unlike cached
+    or locally checkpointed data.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
