@@ -18,30 +18,43 @@ def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _cell(v) -> str:
+TOLERANCE = 1e-6
+
+
+def _cell(v):
     if v is None:
-        return "None"
+        return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "None"
-        return f"{round(v, 5) + 0.0:.5f}"
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
-        return "None" if pd.isna(v) else v.strftime("%Y-%m-%d %H:%M:%S.%f")
+        return None if pd.isna(v) else v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
     try:
         if pd.isna(v):
-            return "None"
+            return None
     except (TypeError, ValueError):
         pass
     if hasattr(v, "item"):
         return _cell(v.item())
-    return str(v)
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return str(list(v))
+    return v
+
+
+def _order_key(row: tuple) -> tuple:
+    return tuple("~" if v is None else (f"{v:.3f}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def normalized(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_cell(v) for v in row) for row in df.itertuples(index=False, name=None)]
-    return sorted(rows)
+    return sorted(rows, key=_order_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=TOLERANCE, abs_tol=TOLERANCE)
+    return a == b
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, str]:
@@ -50,7 +63,9 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, s
     if list(got.columns) != list(want.columns):
         return False, f"columns differ: {list(got.columns)} vs {list(want.columns)}"
     g, w = normalized(got), normalized(want)
-    if g == w:
-        return True, f"{len(g)} rows"
-    gs, ws = set(g), set(w)
-    return False, f"{len(g)} vs {len(w)} rows; spark only {sorted(gs - ws)[:3]}; sql only {sorted(ws - gs)[:3]}"
+    if len(g) != len(w):
+        return False, f"{len(g)} vs {len(w)} rows; first rows {g[:2]} vs {w[:2]}"
+    bad = [(x, y) for x, y in zip(g, w) if len(x) != len(y) or not all(_same(a, b) for a, b in zip(x, y))]
+    if bad:
+        return False, f"{len(bad)} of {len(g)} rows differ, such as {bad[:2]}"
+    return True, f"{len(g)} rows"
