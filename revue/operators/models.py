@@ -178,6 +178,7 @@ def train_forest(
     rf = RandomForestClassifier(
         featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf,
         bootstrap=bootstrap, featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed,
+        cacheNodeIds=True,  # deep trees: rows keep their node id instead of descending every tree each level
     )
     return rf.fit(train)
 

@@ -245,7 +245,7 @@ def _grid_table(spark: SparkSession, data_dir: str, g: Grids) -> tuple[DataFrame
     return cut_lineage(table.repartition(parts)), fm.vocabulary, train
 
 
-def grid_search(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS, parallelism: int = 8) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS, parallelism: int = 4) -> DataFrame:
     """``(model, params, mean_accuracy, best)``: one row per model and setting of ``grids``."""
     table, terms, train = _grid_table(spark, data_dir, grids)
     table = table.persist()
