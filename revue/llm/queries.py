@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import language_id, language_model, packing, pieces, tokens
+from revue.llm import language_id, language_model, packing, pieces, quality_rules, tokens, url_filters
+from revue.llm.url_filters import SiteRule
 from revue.session import table_path
 
 
@@ -72,3 +73,25 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     model, words = language_model.fit(docs.filter(~held_out), "text", piece_vocabulary())
     scored = language_model.score_texts(docs, model, words)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+SITE_RULES = (
+    SiteRule("allow", "com"),
+    SiteRule("block", "example.com", "/en/"),
+    SiteRule("allow", "www.example.com", "/en/"),
+    SiteRule("block", "net", "/es/"),
+    SiteRule("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the URL of every crawled page."""
+    judged = url_filters.judge(read(spark, data_dir, "pages"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
+
+
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document, against references summed over all of them."""
+    docs = read(spark, data_dir, "documents")
+    references = quality_rules.fit_references(docs)
+    return docs.select("doc_id", quality_rules.quality_of(F.col("text"), references).alias("q")).select("doc_id", "q.*")
