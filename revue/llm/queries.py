@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import language_id, language_model, packing, pieces, quality_rules, tokens, url_filters
+from revue.llm import language_id, language_model, packing, pieces, quality_rules, site_quality, tokens, url_filters
 from revue.llm.url_filters import SiteRule
 from revue.session import table_path
 
@@ -95,3 +95,18 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     references = quality_rules.fit_references(docs)
     return docs.select("doc_id", quality_rules.quality_of(F.col("text"), references).alias("q")).select("doc_id", "q.*")
+
+
+def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality of documents whose source is the host, and whose language is the path on it."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    host, path = F.col("source"), F.concat_ws("/", "source", "lang")
+    evidence = site_quality.fit_evidence(docs, labels, good)
+    priors = site_quality.site_priors(docs, evidence, host, path)
+    return site_quality.classify(docs, evidence, priors, host, path)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, from its text and its site, and whether to keep it."""
+    judged = classify_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return judged.select("doc.doc_id", "evidence", "prior", "quality", (F.col("quality") >= 0.5).alias("kept"))
