@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import language_id, language_model, packing, pieces, quality_rules, site_quality, tokens, url_filters
+from revue.llm import embedding_links, language_id, language_model, ngram_join, packing, pieces, quality_rules, secret_scan, site_quality, tokens, url_filters
 from revue.llm.url_filters import SiteRule
 from revue.session import table_path
 
@@ -110,3 +110,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, from its text and its site, and whether to keep it."""
     judged = classify_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return judged.select("doc.doc_id", "evidence", "prior", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its near-duplicates of the same label, at a cosine of 0.98 or more."""
+    return embedding_links.link_vectors(read(spark, data_dir, "embeddings"))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicates: five-word n-grams, similarity of 0.8 or more."""
+    return ngram_join.link_texts(read(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, as counts per kind and as spans ``kind:start:end``."""
+    found = secret_scan.find_secrets(read(spark, data_dir, "documents"))
+    base = F.filter("secrets", lambda s: s["rule"] < len(secret_scan.BASE_RULES))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(rule.kind) for rule in secret_scan.BASE_RULES]
+    return found.select("doc.doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
