@@ -117,26 +117,43 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float, steps: in
         buckets = buckets.unionByName(more)
     buckets = cut_lineage(buckets.drop("own")).join(sets.select("id", "picks"), "id")
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids, blocks = table["id"].to_numpy(), table["block"].to_numpy()
-        picks = np.frombuffer(b"".join(table["picks"].to_pylist()), dtype="<u4").reshape(len(ids), -1)
-        left, right = np.flatnonzero(blocks == table["low"][0].as_py()), np.flatnonzero(blocks == table["high"][0].as_py())
-        a, b = [left[:0]], [left[:0]]
-        for i in left:
-            j = right[(picks[right] == picks[i]).mean(axis=1) >= least]
-            a.append(np.full(len(j), i))
-            b.append(j)
-        order = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), dtype=np.int64)
-        place[order] = np.arange(len(ids))
-        near = ids[order][local_components(len(ids), place[np.concatenate(a)], place[np.concatenate(b)])][place]
-        return pa.table({"a": ids, "b": near}).filter(pa.array(ids != near))
-
-    small = buckets.filter(F.col("size") <= BLOCK_ROWS).withColumns({n: F.lit(0).cast("long") for n in ("block", "low", "high")})
-    large = deal_pairs(buckets.filter(F.col("size") > BLOCK_ROWS), ["path"], "id", BLOCK_ROWS)
-    columns = ["path", "id", "picks", "block", "low", "high"]
-    dealt = small.select(*columns).unionByName(large.select(*columns))
-    return dealt.groupBy("path", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    def agree(picks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parts = [(picks[a[i:i + 50_000]] == picks[b[i:i + 50_000]]).mean(axis=1) >= least for i in range(0, len(a), 50_000)]
+        return np.concatenate([np.zeros(0, dtype=bool), *parts])
+
+    def spanning(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+        """Links from each id to the smallest one that it reaches."""
+        known, place = np.unique(ids, return_inverse=True)
+        near = known[local_components(len(known), place[a], place[b])]
+        return pa.table({"a": known, "b": near}).filter(pa.array(known != near))
+
+    def compare_small(table: pa.Table) -> pa.Table:
+        order = np.argsort(table["path"].to_numpy(), kind="stable")
+        path, ids, picks = table["path"].to_numpy()[order], table["id"].to_numpy()[order], _picks(table["picks"])[order]
+        later = np.searchsorted(path, path, side="right") - np.arange(len(path)) - 1
+        a = np.repeat(np.arange(len(path)), later)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+        same = agree(picks, a, b)
+        return spanning(ids, a[same], b[same])
+
+    def compare_blocks(table: pa.Table) -> pa.Table:
+        ids, block, picks = table["id"].to_numpy(), table["block"].to_numpy(), _picks(table["picks"])
+        left, right = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+        a, b = np.repeat(left, len(right)), np.tile(right, len(left))
+        same = agree(picks, a, b)
+        return spanning(ids, a[same], b[same])
+
+    small, large = buckets.filter(F.col("size") <= BUCKET_ROWS), buckets.filter(F.col("size") > BUCKET_ROWS)
+    # Small buckets share a task call, about this many rows to each.
+    bundles = max(1, math.ceil(small.count() / 10_000))
+    bundled = small.select("path", "id", "picks", F.pmod("path", F.lit(bundles)).alias("bundle"))
+    pairs = bundled.groupBy("bundle").applyInArrow(compare_small, "a long, b long")
+    dealt = deal_pairs(large.select("path", "id", "picks"), ["path"], "id", BLOCK_ROWS)
+    return pairs.unionByName(dealt.groupBy("path", "low", "high").applyInArrow(compare_blocks, "a long, b long")).distinct()
+
+
+def _picks(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4").reshape(len(column), -1)
 
 
 def common_grams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
