@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revue.session import cut_lineage
+from revue.session import run_folder
 
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -24,33 +24,45 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    Unlike a checkpoint, the new table brings its true size, on which the plans of later rounds rest.
+    """
+    path = run_folder(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Component of each linked id (``id``, ``component``: the smallest id in reach), from pairs ``a``, ``b`` of longs.
 
     Each round points every node at its smallest neighbour, follows the
-    pointers once more, and keeps only the links between what is left, so the
-    number of nodes falls by a constant factor or more. Neighbours are reduced
-    to one minimum in each task, so a node with many links is no hot spot.
+    pointers to their ends, and keeps only the links between these, so that at
+    most half of the nodes are left. Neighbours are reduced to one minimum in
+    each task, so a node with many links is no hot spot.
     """
-    links = cut_lineage(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = _stored(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     found = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        parent = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("parent")))
-        up = parent.select(F.col("id").alias("parent"), F.col("parent").alias("above"))
-        parent = cut_lineage(parent.join(up, "parent").select("id", F.col("above").alias("parent")))
+        ends = _stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("end")))
+        moved = True
+        while moved:
+            above = ends.select(F.col("id").alias("end"), F.col("end").alias("above"))
+            jumped = _stored(ends.join(above, "end").select("id", F.col("above").alias("end"), (F.col("above") != F.col("end")).alias("moved")))
+            moved, ends = not jumped.filter("moved").isEmpty(), jumped.select("id", "end")
         if found is None:
-            found = parent
+            found = ends
         else:
-            moved = found.join(parent.select(F.col("id").alias("parent"), F.col("parent").alias("above")), "parent", "left")
-            found = cut_lineage(moved.select("id", F.coalesce("above", "parent").alias("parent")))
-        a = parent.select(F.col("id").alias("a"), F.col("parent").alias("low"))
-        b = parent.select(F.col("id").alias("b"), F.col("parent").alias("high"))
-        left = links.join(a, "a").join(b, "b").filter("low != high")
-        links = cut_lineage(left.select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct())
+            above = ends.select(F.col("id").alias("end"), F.col("end").alias("above"))
+            found = _stored(found.join(above, "end", "left").select("id", F.coalesce("above", "end").alias("end")))
+        low, high = ends.select(F.col("id").alias("a"), F.col("end").alias("low")), ends.select(F.col("id").alias("b"), F.col("end").alias("high"))
+        left = links.join(low, "a").join(high, "b").filter("low != high")
+        links = _stored(left.select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct())
     if found is None:
         return edges.select(F.col("a").alias("id"), F.col("a").alias("component")).limit(0)
-    return found.select("id", F.col("parent").alias("component"))
+    return found.select("id", F.col("end").alias("component"))
 
 
 def deal_pairs(rows: DataFrame, group: list[str], key: str, size: int) -> DataFrame:

@@ -206,7 +206,7 @@ def link_texts(
     ``kept`` marks the document that has it. Copies are joined first and then
     compared as one. Null texts and those without a word link with nothing.
     ``key`` is a whole number; rows that repeat a key count as one document,
-    linked if any of its texts is. Rows with a null key are left out.
+    found by any of its texts. Rows with a null key are left out.
     """
     samples = steps * runs_for(recall, similarity, steps)
     every = cut_lineage(sketches(docs, key, text, width, samples))
@@ -214,7 +214,7 @@ def link_texts(
     groups = components(candidate_links(classes.select("id", "picks"), similarity, recall, steps))
     chosen = cut_lineage(groups.join(classes.select("id", "copies"), "id"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    members = chosen.join(texts, "id")
+    members = chosen.join(texts, "id").groupBy("id", "component", "copies").agg(F.min("text").alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
         return link_block(table, similarity, width)
