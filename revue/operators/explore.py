@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revue.functions.text import space_tokens, trim_space
 from revue.operators.ranking import global_rank
 from revue.schema import SENTIMENTS
+from revue.session import cut_lineage
 
 TOP_K = 200
 COLLOCATION_MIN_SCORE = 30.0
@@ -59,8 +60,9 @@ def _merge_plurals(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _token_counts(df: DataFrame, keys: list[str], column: str = "cleaned_review") -> DataFrame:
+    """Occurrences per term, stored so that later joins do not clean the corpus again."""
     tokens = df.select(*keys, F.explode(space_tokens(F.col(column))).alias("term"))
-    return tokens.groupBy(*keys, "term").agg(F.count("*").alias("count"))
+    return cut_lineage(tokens.groupBy(*keys, "term").agg(F.count("*").alias("count")))
 
 
 def term_frequencies(df: DataFrame, k: int = TOP_K, column: str = "cleaned_review", merge_plurals: bool = True) -> DataFrame:
@@ -78,8 +80,8 @@ def term_frequencies(df: DataFrame, k: int = TOP_K, column: str = "cleaned_revie
 
 def top_terms_by_sentiment(df: DataFrame, k: int = TOP_K, column: str = "cleaned_review") -> DataFrame:
     """Top ``k`` terms within each sentiment; plurals merge within the sentiment."""
-    labelled = df.where(F.col("sentiment").isNotNull())
-    counts = _merge_plurals(_token_counts(labelled, ["sentiment"], column), ["sentiment"])
+    counted = _token_counts(df, ["sentiment"], column).where(F.col("sentiment").isNotNull())
+    counts = _merge_plurals(counted, ["sentiment"])
     w = Window.partitionBy("sentiment").orderBy(F.col("count").desc(), F.col("term"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(
@@ -89,7 +91,8 @@ def top_terms_by_sentiment(df: DataFrame, k: int = TOP_K, column: str = "cleaned
 
 
 def _xlogx_ratio(o: Column, e: Column) -> Column:
-    return F.when(o > 0, o * F.log(o / e)).otherwise(F.lit(0.0))
+    """``o ln(o / e)``, 0 for an empty cell or one that the margins leave no room for."""
+    return F.when((o > 0) & (e > 0), o * F.log(F.try_divide(o, e))).otherwise(F.lit(0.0))
 
 
 def collocations(
@@ -104,14 +107,19 @@ def collocations(
     non-empty reviews) by first-is-a and second-is-b, with the token counts
     ``c(a)``, ``c(b)`` as margins and ``c(ab)`` in the corner.
     """
-    toks = df.select(space_tokens(F.col(column)).alias("t")).where(F.size("t") > 0)
-    totals = toks.agg(F.sum(F.size("t")).alias("n"), F.count("*").alias("r")).select((F.col("n") - F.col("r")).cast("double")).scalar()
-    pairs = toks.where(F.size("t") >= 2).select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.size("t") - 2), lambda i: F.struct(F.get("t", i).alias("first"), F.get("t", i + 1).alias("second")))).alias("p")
-    ).select("p.*")
-    pair_counts = pairs.where(F.col("first") != F.col("second")).groupBy("first", "second").agg(F.count("*").alias("count"))
-    pair_counts = pair_counts.where(F.col("count") >= min_count)
-    unigrams = toks.select(F.explode("t").alias("term")).groupBy("term").agg(F.count("*").alias("c"))
+    def entry(first: Column, second: Column) -> Column:
+        return F.struct(first.cast("string").alias("first"), second.cast("string").alias("second"))
+
+    # One pass counts tokens (no second), adjacent pairs, and non-empty reviews (neither).
+    none = F.lit(None)
+    toks = df.select(space_tokens(F.col(column)).alias("t"))
+    pairs = F.zip_with(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))), F.slice("t", 2, F.greatest(F.size("t"), F.lit(0))), entry)
+    entries = F.concat(F.transform("t", lambda w: entry(w, none)), pairs, F.transform(F.slice("t", 1, 1), lambda _w: entry(none, none)))
+    counts = cut_lineage(toks.select(F.explode(entries).alias("e")).groupBy("e.first", "e.second").agg(F.count("*").alias("count")))
+    unigrams = counts.where(F.col("first").isNotNull() & F.col("second").isNull()).select(F.col("first").alias("term"), F.col("count").alias("c"))
+    reviews = F.when(F.col("first").isNull(), -F.col("count"))
+    totals = counts.where(F.col("second").isNull()).agg(F.sum(F.coalesce(reviews, F.col("count"))).cast("double")).scalar()
+    pair_counts = counts.where((F.col("first") != F.col("second")) & (F.col("count") >= min_count))
     a = unigrams.select(F.col("term").alias("first"), F.col("c").alias("ca"))
     b = unigrams.select(F.col("term").alias("second"), F.col("c").alias("cb"))
     j = pair_counts.join(a, "first").join(b, "second").withColumn("m", totals)
@@ -207,3 +215,32 @@ def helpful_by_sentiment(df: DataFrame) -> DataFrame:
         ]
     )
     return df.agg(*aggs).select(F.inline(entries))
+
+
+def top_helpful_reviews(df: DataFrame, k: int = 3) -> DataFrame:
+    """Per product and sentiment, the ``k`` positive and negative reviews with most helpful votes (at least one).
+
+    Ties go to the smaller ``review_id``. Each task keeps its own first ``k``
+    before the shuffle, so a product with most of the reviews stays cheap.
+    """
+    voted = df.where(F.col("sentiment").isin("positive", "negative") & (F.col("num_helpful") >= 1))
+    w = Window.partitionBy("product_id", "sentiment").orderBy(F.col("num_helpful").desc(), F.col("review_id"))
+    ranked = voted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("product_id", "sentiment", "rank", "review_id", "num_helpful", "title", "text")
+
+
+def product_catalogue(df: DataFrame) -> DataFrame:
+    """One row per product: its commonest name, brand and category list, and its number of reviews.
+
+    Each value is chosen by itself and returned unchanged; a tie goes to the
+    value that sorts first. Rows that share a ``review_id`` count once.
+    """
+    fields = ["name", "brand", "categories"]
+    entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    rows = df.dropDuplicates(["review_id"]).select("product_id", F.explode(entries).alias("e"))
+    counts = rows.groupBy("product_id", "e.field", "e.value").agg(F.count("*").alias("n"))
+    usual = [
+        F.min_by(F.when(F.col("field") == f, F.col("value")), F.when(F.col("field") == f, F.struct(-F.col("n"), F.col("value")))).alias(f)
+        for f in fields
+    ]
+    return counts.groupBy("product_id").agg(*usual, F.sum(F.when(F.col("field") == "name", F.col("n"))).alias("reviews"))

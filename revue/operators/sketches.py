@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revue.session import cut_lineage
+
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_COUNTERS = 1999
@@ -82,6 +84,8 @@ def heavy_hitters(df: DataFrame, column: str, k: int = HEAVY_HITTER_COUNTERS, to
     ties by term.
     """
     summaries = df.select(column).mapInPandas(_local_summary(k), "term string, count bigint, decrement bigint")
+    # A summary depends on row order, so all figures below must come from one run of it.
+    summaries = cut_lineage(summaries)
     merged = summaries.groupBy("term").agg(F.sum("count").alias("count"), F.sum("decrement").alias("decrement"))
     counters = merged.where(F.col("term").isNotNull()).select("term", "count")
     slack = merged.where(F.col("term").isNull()).agg(F.coalesce(F.sum("decrement"), F.lit(0))).scalar()

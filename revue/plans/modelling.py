@@ -56,7 +56,7 @@ def tfidf_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Labelled reviews with a sentiment and their train/test split, checkpointed."""
-    lab = labelled(spark, data_dir).where(F.col("sentiment").isNotNull())
+    lab = cut_lineage(labelled(spark, data_dir)).where(F.col("sentiment").isNotNull())
     return cut_lineage(FT.train_test_split(lab, seed, TEST_SHARE))
 
 
@@ -125,37 +125,27 @@ def _train_one(spark, kind, train, test, vocabulary, res) -> tuple[ML.ReviewMode
         clf = ML.train_linear_svm(tr, fm.output, "label")
     else:
         clf = ML.train_forest(tr, fm.output, "label", trees=10, min_leaf=2, seed=0)
+    tr.unpersist()
     model = ML.ReviewModel(kind, PipelineModel(stages=fm.stages() + [clf]), res, settings)
     truth = "sentiment_multiple" if kind == "forest" else "sentiment_binary"
     scored = model.scored_columns(model.pipeline.transform(test), extra=[F.col(truth).cast("int").alias("label")])
     return model, scored.select("review_id", "label", "prediction", "probability")
 
 
-_TRAINED: dict[tuple, TrainedModels] = {}
-
-
 def train_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("logistic", "svm", "forest")) -> TrainedModels:
     """Split labelled reviews, fit features on training rows only and train each model.
 
-    Fitted models are kept for the rest of the session, so the reports that
-    need the same models (scores, calibration, comparison, saving) train
-    them once. Scored rows are written to the shared checkpoint folder.
+    Scored rows are written to the shared checkpoint folder.
     """
-    found = {k: _TRAINED[(id(spark), data_dir, k)] for k in kinds if (id(spark), data_dir, k) in _TRAINED}
-    missing = tuple(k for k in kinds if k not in found)
-    if missing:
-        lab = labelled_split(spark, data_dir)
-        train = lab.where(F.col("split") == "train")
-        test = lab.where(F.col("split") == "test")
-        vocabulary = vocab(spark, data_dir)
-        res = TextResources.load(spark, data_dir, sentiment=False)
-        for kind in missing:
-            model, scored = _train_one(spark, kind, train, test, vocabulary, res)
-            found[kind] = TrainedModels({kind: model}, {kind: cut_lineage(scored)})
-            _TRAINED[(id(spark), data_dir, kind)] = found[kind]
-    return TrainedModels(
-        {k: found[k].models[k] for k in kinds}, {k: found[k].scored[k] for k in kinds}
-    )
+    lab = labelled_split(spark, data_dir)
+    train, test = lab.where(F.col("split") == "train"), lab.where(F.col("split") == "test")
+    vocabulary = vocab(spark, data_dir)
+    res = TextResources.load(spark, data_dir, sentiment=False)
+    trained = TrainedModels({}, {})
+    for kind in kinds:
+        trained.models[kind], scored = _train_one(spark, kind, train, test, vocabulary, res)
+        trained.scored[kind] = cut_lineage(scored)
+    return trained
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

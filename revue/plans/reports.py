@@ -16,7 +16,7 @@ from revue.operators import cleaning, explore, fill, quality
 from revue.operators.resources import TextResources
 from revue.plans.common import labelled, prepared, raw_reviews
 from revue.schema import REVIEW_COLUMNS, SELECTED_COLUMNS
-from revue.sources.reviews import read_stage, write_stage
+from revue.sources.reviews import read_stage, scan_reviews_dir, write_stage
 from revue.session import run_folder
 
 
@@ -39,7 +39,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.kept_columns(raw_reviews(spark, data_dir))
+    return quality.kept_columns(scan_reviews_dir(spark, data_dir, keep_nan=True))
 
 
 def filter_equals(spark: SparkSession, data_dir: str, column: str = "rating", value=5) -> DataFrame:
@@ -237,3 +237,13 @@ def helpful_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(raw_reviews(spark, data_dir))
+
+
+def top_helpful_reviews(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The positive and negative reviews of each product that readers found most helpful."""
+    return explore.top_helpful_reviews(labelled(spark, data_dir, carry=["product_id"]), k)
+
+
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual name, brand and category list of each product."""
+    return explore.product_catalogue(raw_reviews(spark, data_dir))

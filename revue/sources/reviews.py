@@ -14,8 +14,8 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def scan_reviews(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read the review feed with the declared schema; NaN in the float columns becomes NULL.
+def scan_reviews(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None, keep_nan: bool = False) -> DataFrame:
+    """Read the review feed with the declared schema; NaN in the float columns becomes NULL unless ``keep_nan``.
 
     The schema is declared, never inferred, so a file with extra or reordered
     columns still yields the fixed review columns, and the scan prunes every
@@ -25,12 +25,12 @@ def scan_reviews(spark: SparkSession, path: str, fmt: str = "parquet", options:
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     df = reader.load(path)
-    return df.withColumns({c: nan_to_null(F.col(c)) for c in FLOAT_COLUMNS})
+    return df if keep_nan else df.withColumns({c: nan_to_null(F.col(c)) for c in FLOAT_COLUMNS})
 
 
-def scan_reviews_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_reviews_dir(spark: SparkSession, data_dir: str, keep_nan: bool = False) -> DataFrame:
     """The ``product_reviews`` table of a data folder."""
-    return scan_reviews(spark, table_path(data_dir, "product_reviews"))
+    return scan_reviews(spark, table_path(data_dir, "product_reviews"), keep_nan=keep_nan)
 
 
 def read_resource(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
