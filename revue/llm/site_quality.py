@@ -33,14 +33,12 @@ MIN_DEVIATION = 5.0
 MAX_EVIDENCE = 12.0
 PENALTY = 1e-4
 
-_BLANKED = str.maketrans(dict.fromkeys(string.punctuation, " "))
-
 
 def features_of(text: str | None) -> set[str]:
     """Words of a text in lower case, and marks for its shape that no word can equal."""
     text = text or ""
     words = text.split()
-    found = set(text.lower().translate(_BLANKED).split())
+    found = {w.strip(string.punctuation) for w in set(text.lower().split())} - {""}
     n = max(len(words), 1)
     shape = {
         "upper": sum(map(str.isupper, words)) / n,
@@ -116,7 +114,7 @@ def evidence_of(text: Column, evidence: Evidence) -> Column:
         for batch in batches:
             yield pd.Series(np.fromiter(map(evidence.of, batch), dtype=float, count=len(batch)))
 
-    return weigh(text)
+    return weigh.asNondeterministic()(text)  # keeps plans from weighing a text again for each use of the result
 
 
 def _sigmoid(x: Column) -> Column:
