@@ -116,57 +116,34 @@ class References:
 def fit_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References:
     """Sum the histograms over all documents with a language.
 
-    Two passes count words. A common word has its share of the words in at
-    least one task, so the first pass finds every candidate from what each task
-    has most, and the second counts just these, exactly. Both send a few
-    hundred rows per task and language.
+    Words are counted and ranked on the cluster. Only the ``COMMON_WORDS``
+    first of each language, its total and its kinds of characters come to the
+    driver.
     """
-    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-
-    def words_by_language(batches: Iterator[pd.DataFrame], kinds: dict[str, np.ndarray]) -> dict[str, Counter]:
-        counts: dict[str, Counter] = {}
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for own, texts in batch.groupby("lang")["text"]:
-                count = counts.setdefault(own, Counter())
+                words, kinds = Counter(), np.zeros(len(KINDS), dtype=np.int64)
                 for value in texts:
-                    count.update(value.encode("utf-8", "surrogatepass").lower().split())
-                    kinds[own] = kinds.get(own, 0) + kinds_of(value)
-        return counts
-
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for own, count in words_by_language(iter([batch]), {}).items():
-                least = COMMON_SHARE * count.total()
-                yield pd.DataFrame([(own, w) for w, n in count.items() if n >= least], columns=["lang", "word"])
+                    words.update(value.encode("utf-8", "surrogatepass").lower().split())
+                    kinds += kinds_of(value)
+                yield pd.DataFrame({"lang": own, "what": "word", "item": list(words), "n": list(words.values())})
+                yield pd.DataFrame({"lang": own, "what": "kind", "item": [str(i).encode() for i in range(len(KINDS))], "n": kinds})
+                yield pd.DataFrame({"lang": own, "what": "total", "item": [b""], "n": [words.total()]})
 
-    candidates: dict[str, set[bytes]] = {}
-    for row in rows.mapInPandas(frequent, "lang string, word binary").distinct().collect():
-        candidates.setdefault(row["lang"], set()).add(bytes(row["word"]))
-
-    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kinds: dict[str, np.ndarray] = {}
-            for own, count in words_by_language(iter([batch]), kinds).items():
-                known = {w: count[w] for w in candidates.get(own, ()) if w in count}
-                yield pd.DataFrame(
-                    [(own, "word", w, n) for w, n in known.items()] + [(own, "rest", b"", count.total() - sum(known.values()))]
-                    + [(own, "kind", str(i).encode(), int(n)) for i, n in enumerate(kinds[own])],
-                    columns=["lang", "what", "item", "n"])
-
-    sums = rows.mapInPandas(exact, "lang string, what string, item binary, n long").groupBy("lang", "what", "item").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    sums = rows.mapInPandas(count, "lang string, what string, item binary, n long").groupBy("lang", "what", "item").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "what").orderBy(F.desc("n"), "item"))
+    found: dict[str, dict[str, list[tuple[bytes, int]]]] = {}
+    for row in sums.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS).orderBy("lang", "what", "rank").collect():
+        found.setdefault(row["lang"], {}).setdefault(row["what"], []).append((bytes(row["item"]), row["n"]))
     out = References()
-    counted = sums.withColumn("rank", rank).orderBy("lang", "what", "rank").collect()
-    for own in {r["lang"] for r in counted}:
-        mine = [r for r in counted if r["lang"] == own]
-        total = sum(r["n"] for r in mine if r["what"] in ("word", "rest"))
-        common = [r for r in mine if r["what"] == "word" and r["n"] >= COMMON_SHARE * total][:COMMON_WORDS]
-        out.kinds[own] = np.zeros(len(KINDS))
-        for r in mine:
-            if r["what"] == "kind":
-                out.kinds[own][int(r["item"])] = r["n"]
-        out.words[own] = {bytes(r["item"]): i for i, r in enumerate(common)}
-        out.counts[own] = np.array([r["n"] for r in common] + [total - sum(r["n"] for r in common)], dtype=float)
+    for own, parts in found.items():
+        total = parts["total"][0][1]
+        common = [(word, n) for word, n in parts.get("word", []) if n >= COMMON_SHARE * total]
+        out.kinds[own] = np.array([n for _, n in sorted(parts["kind"])], dtype=float)
+        out.words[own] = {word: i for i, (word, _) in enumerate(common)}
+        out.counts[own] = np.array([n for _, n in common] + [total - sum(n for _, n in common)], dtype=float)
     return out
 
 
