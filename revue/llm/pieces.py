@@ -22,7 +22,7 @@ BLANK = "▁"
 # Unknown characters cost this much more than the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Distinct words whose ids a worker remembers before it starts anew, and words solved at once.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 WORDS_AT_ONCE = 20_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
