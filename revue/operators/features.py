@@ -9,17 +9,18 @@ the rows as scalar-subquery maps. Only the long output form explodes rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.functions.binding import let
+from revue.functions.dates import ntz_to_micros
 from revue.functions.text import feature_tokens
 from revue.operators.resources import check_bounded, map_of
+from revue.session import cut_lineage
 
 MAX_VOCABULARY = 100_000
 HASH_BUCKET_SHIFT = 44  # 2^20 buckets of the 64-bit row hash
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def vocabulary(feature_terms: DataFrame) -> DataFrame:
@@ -112,7 +113,19 @@ def train_test_split(df: DataFrame, seed: int = 42, test_share: float = 0.2, key
     holding the cut is located from the bucket totals, and only that bucket's
     rows are ranked.
     """
-    h = df.withColumns({"_h": row_hash(seed, key)}).withColumn("_b", F.shiftright("_h", HASH_BUCKET_SHIFT))
+    first = row_hash(seed, key)
+    return _split_first(df, first, F.col(key), F.shiftright(first, HASH_BUCKET_SHIFT), test_share)
+
+
+def latest_split(df: DataFrame, test_share: float = 0.2, time: str = "ingested_at", key: str = "review_id") -> DataFrame:
+    """Add ``split``: the latest ``ceil(test_share · n)`` rows by ``time``, then ``key``, are 'test' and all earlier ones 'train'."""
+    first = -ntz_to_micros(F.col(time))
+    return _split_first(df, first, -F.col(key), F.floor(first / MICROS_PER_HOUR), test_share)
+
+
+def _split_first(df: DataFrame, first: Column, tie: Column, bucket: Column, test_share: float) -> DataFrame:
+    """Mark the share of rows that sort first by ``first`` and ``tie`` as 'test'; ``bucket`` never falls along that order."""
+    h = df.withColumns({"_h": first, "_k": tie, "_b": bucket})
     share = F.lit(str(test_share)).cast("decimal(20,10)")
     buckets = h.groupBy("_b").agg(F.count("*").alias("_n"))
     totals = buckets.select(
@@ -124,10 +137,10 @@ def train_test_split(df: DataFrame, seed: int = 42, test_share: float = 0.2, key
         F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_t") - F.col("_cum") + F.col("_n")).alias("rem")), F.col("_b"))
     ).scalar()
     edge = h.withColumn("_cut", cut).where(F.col("_b") == F.col("_cut.b"))
-    ranked = edge.select("_h", F.col(key), F.col("_cut.rem").alias("_rem"), F.row_number().over(_ordered(key)).alias("_r"))
-    threshold = ranked.where(F.col("_r") == F.col("_rem")).agg(F.max(F.struct(F.col("_h"), F.col(key)))).scalar()
-    is_test = F.struct(F.col("_h"), F.col(key)) <= threshold
-    return h.withColumn("split", F.when(F.coalesce(is_test, F.lit(False)), F.lit("test")).otherwise(F.lit("train"))).drop("_h", "_b")
+    ranked = edge.select("_h", "_k", F.col("_cut.rem").alias("_rem"), F.row_number().over(_ordered()).alias("_r"))
+    threshold = ranked.where(F.col("_r") == F.col("_rem")).agg(F.max(F.struct("_h", "_k"))).scalar()
+    is_test = F.struct("_h", "_k") <= threshold
+    return h.withColumn("split", F.when(F.coalesce(is_test, F.lit(False)), F.lit("test")).otherwise(F.lit("train"))).drop("_h", "_k", "_b")
 
 
 def _cumulative() -> Window:
@@ -138,8 +151,8 @@ def _everything() -> Window:
     return Window.partitionBy()
 
 
-def _ordered(key: str) -> Window:
-    return Window.orderBy("_h", key)
+def _ordered() -> Window:
+    return Window.orderBy("_h", "_k")
 
 
 def fit_scale(train: DataFrame, column: str = "weights") -> DataFrame:
@@ -148,8 +161,10 @@ def fit_scale(train: DataFrame, column: str = "weights") -> DataFrame:
     sums = train.select(F.explode(column).alias("_w")).groupBy(F.col("_w.term").alias("term")).agg(
         F.sum("_w.weight").alias("s1"), F.sum(F.col("_w.weight") * F.col("_w.weight")).alias("s2")
     )
-    mean = F.col("s1") / n
-    return sums.select("term", F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / n - mean * mean)).alias("sd"))
+    mean, mean_square = F.col("s1") / n, F.col("s2") / n
+    variance = mean_square - mean * mean
+    # What rounding leaves of a constant weight's variance is none.
+    return sums.select("term", F.when(variance > 1e-12 * mean_square, F.sqrt(variance)).otherwise(0.0).alias("sd"))
 
 
 def scaled_weights(weights: Column, sd: Column) -> Column:
@@ -198,6 +213,25 @@ def kernel_monomials(scaled: Column, gamma: float = 0.01, value: str = "scaled")
     return let(F.array_sort(scaled), expand)
 
 
-def kernel_value(gamma: float, dot: float) -> float:
-    """``(gamma · dot)³``, the kernel the monomial map reproduces."""
-    return math.pow(gamma * dot, 3)
+def select_terms(df: DataFrame, k: int = 98, column: str = "cleaned_review", label: str = "sentiment_binary") -> DataFrame:
+    """The ``k`` words whose presence separates label 1 from 0 best: ``(rank, term, reviews, positive_share, score)``.
+
+    ``score`` is the chi-squared statistic of the word's presence against the
+    label, to six decimals; ties go to the word that sorts first. Rows with a
+    NULL label are left out.
+    """
+    # One entry without a term per review counts the reviews themselves.
+    terms = F.concat(F.coalesce(F.array_distinct(feature_tokens(F.col(column))), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    rows = df.where(F.col(label).isNotNull()).select(F.explode(terms).alias("term"), F.col(label).cast("double").alias("positive"))
+    counts = cut_lineage(rows.groupBy("term").agg(F.count("*").alias("reviews"), F.sum("positive").alias("a")))
+    total = counts.where(F.col("term").isNull()).agg(F.max(F.struct("reviews", "a"))).scalar()
+    found = counts.where(F.col("term").isNotNull()).withColumn("_all", total)
+    a, present, positive, n = F.col("a"), F.col("reviews"), F.col("_all.a"), F.col("_all.reviews").cast("double")
+    b, c = present - a, positive - a
+    d = n - positive - b
+    apart = a * d - b * c
+    score = F.coalesce(F.try_divide(n * apart * apart, present * (n - present) * positive * (n - positive)), F.lit(0.0))
+    scored = found.select("term", "reviews", (a / present).alias("positive_share"), F.round(score, 6).alias("score"))
+    order = [F.col("score").desc(), F.col("term")]
+    top = scored.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "reviews", "positive_share", "score")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revue.functions.dates import micros_to_ntz, ntz_to_micros, parse_timestamp, time_of_day
 from revue.operators.quality import drop_duplicates
 from revue.schema import ANALYSIS_COLUMNS
+from revue.session import cut_lineage
 
 FILL_CONSTANTS = {"username": "Unknown", "title": "Untitled", "rating": 0.0, "num_helpful": 0.0}
 
@@ -47,7 +48,8 @@ def mean_timestamp(ts_df: DataFrame, column: str = "review_ts") -> Column:
     """
     micros = ntz_to_micros(F.col(column)).cast("decimal(38,0)")
     agg = ts_df.agg(F.sum(micros).alias("s"), F.count(F.col(column)).alias("n"))
-    mean = F.when(F.col("n") > 0, F.floor(F.col("s") / F.col("n")).cast("bigint"))
+    # The remainder goes first, so that the division is exact.
+    mean = F.when(F.col("n") > 0, ((F.col("s") - F.pmod("s", "n")) / F.col("n")).cast("bigint"))
     return agg.select(micros_to_ntz(mean)).scalar()
 
 
@@ -81,7 +83,8 @@ def prepare_reviews(raw: DataFrame, carry: list[str] | None = None) -> DataFrame
     which the source never fills, are not part of the output.
     """
     carry = carry or []
-    deduped = drop_duplicates(raw, ANALYSIS_COLUMNS, carry=carry or None)
+    # Stored, since the mode and the mean read it before the rows themselves do.
+    deduped = cut_lineage(drop_duplicates(raw, ANALYSIS_COLUMNS, carry=carry or None))
     filled = fill_constants(deduped)
     filled = fill_mode(filled, "do_recommend")
     filled = fill_mean_timestamp(filled)

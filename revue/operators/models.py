@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from revue.operators.cleaning import clean_reviews
 from revue.operators.features import fit_idf, fit_scale, kernel_monomials, row_hash, with_tfidf
 from revue.operators.resources import TextResources
+from revue.session import cut_lineage
 
 TOKENS_SQL = (
     "SELECT *, regexp_extract_all(cleaned_review, '[\\\\p{L}\\\\p{N}_]{2,}', 0) AS vocab_tokens FROM __THIS__"
@@ -81,10 +82,6 @@ def kernel_slots(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) ->
     return weights, slot_of
 
 
-def kernel_slot_weights(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) -> list[float]:
-    return kernel_slots(spark, dim, gamma)[0]
-
-
 @dataclass
 class FeatureModel:
     """Fitted feature preparation: vocabulary, IDF, optional scaling and kernel map."""
@@ -123,13 +120,15 @@ def fit_features(
     vocab: DataFrame,
     scale: bool = False,
     kernel_gamma: float | None = None,
+    corpus: DataFrame | None = None,
 ) -> FeatureModel:
-    """Fit IDF (and deviations) on ``train`` rows; terms ordered alphabetically."""
-    idf = {r["term"]: r["idf"] for r in fit_idf(train, vocab).collect()}
+    """Fit IDF on ``corpus`` (default: ``train``) and deviations on ``train``; terms ordered alphabetically."""
+    fitted = cut_lineage(fit_idf(train if corpus is None else corpus, vocab))
+    idf = {r["term"]: r["idf"] for r in fitted.collect()}
     terms = sorted(idf)
     model = FeatureModel(vocabulary=terms, idf=[idf[t] for t in terms])
     if scale or kernel_gamma is not None:
-        weights = with_tfidf(train, vocab, fit_idf(train, vocab))
+        weights = with_tfidf(train, vocab, fitted)
         sd = {r["term"]: r["sd"] for r in fit_scale(weights).collect()}
         model.scale = [1.0 / sd[t] if sd.get(t, 0.0) > 0 else 1.0 for t in terms]
     if kernel_gamma is not None:

@@ -89,7 +89,7 @@ def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     """
     columns = columns or ANALYSIS_COLUMNS
     rows = df.select("review_id", *columns)
-    groups = rows.groupBy(*columns).agg(F.min("review_id").alias("first_id"))
+    groups = rows.groupBy(*columns).agg(F.min("review_id").alias("first_id"), F.count("*").alias("n")).where(F.col("n") > 1)
     g = groups.alias("g")
     r = rows.alias("r")
     joined = r.join(g, _null_safe_on(r, g, columns), "inner").select(F.col("r.review_id").alias("review_id"), F.col("g.first_id").alias("first_id"))

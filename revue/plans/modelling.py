@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revue.operators import features as FT
@@ -108,12 +108,12 @@ class TrainedModels:
     scored: dict
 
 
-def _train_one(spark, kind, train, test, vocabulary, res) -> tuple[ML.ReviewModel, DataFrame]:
+def _train_one(spark, kind, train, test, vocabulary, res, corpus=None) -> tuple[ML.ReviewModel, DataFrame]:
     if kind == "forest":
-        fm = ML.fit_features(spark, train, vocabulary)
+        fm = ML.fit_features(spark, train, vocabulary, corpus=corpus)
         label, offset = F.col("sentiment_multiple") + 1, 1
     else:
-        fm = ML.fit_features(spark, train, vocabulary, scale=True, kernel_gamma=ML.KERNEL_GAMMA if kind == "svm" else None)
+        fm = ML.fit_features(spark, train, vocabulary, scale=True, kernel_gamma=ML.KERNEL_GAMMA if kind == "svm" else None, corpus=corpus)
         label, offset = F.col("sentiment_binary"), 0
     prep = PipelineModel(stages=fm.stages())
     tr = prep.transform(train.withColumn("label", label.cast("double"))).persist()
@@ -132,18 +132,22 @@ def _train_one(spark, kind, train, test, vocabulary, res) -> tuple[ML.ReviewMode
     return model, scored.select("review_id", "label", "prediction", "probability")
 
 
-def train_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("logistic", "svm", "forest")) -> TrainedModels:
-    """Split labelled reviews, fit features on training rows only and train each model.
+def train_models(
+    spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("logistic", "svm", "forest"), lab: DataFrame | None = None,
+) -> TrainedModels:
+    """Split labelled reviews and train each model on the training rows.
 
+    IDF weights come from all labelled reviews, scales and classifiers from
+    training rows only. ``lab`` takes rows already split by ``labelled_split``.
     Scored rows are written to the shared checkpoint folder.
     """
-    lab = labelled_split(spark, data_dir)
+    lab = labelled_split(spark, data_dir) if lab is None else lab
     train, test = lab.where(F.col("split") == "train"), lab.where(F.col("split") == "test")
     vocabulary = vocab(spark, data_dir)
     res = TextResources.load(spark, data_dir, sentiment=False)
     trained = TrainedModels({}, {})
     for kind in kinds:
-        trained.models[kind], scored = _train_one(spark, kind, train, test, vocabulary, res)
+        trained.models[kind], scored = _train_one(spark, kind, train, test, vocabulary, res, lab)
         trained.scored[kind] = cut_lineage(scored)
     return trained
 
@@ -152,6 +156,35 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_models(spark, data_dir, ("logistic",)).scored["logistic"]
 
 
+def satisfaction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every vocabulary term in the logistic model, strongest first; above 0 it speaks for a positive review."""
+    lab = labelled_split(spark, data_dir)
+    stages = train_models(spark, data_dir, ("logistic",), lab).models["logistic"].pipeline.stages
+    weights = spark.createDataFrame(list(zip(stages[1].vocabulary, stages[-1].coefficients.toArray().tolist())), "term string, weight double")
+    reviews = FT.vocabulary_counts(lab, vocab(spark, data_dir)).groupBy("term").agg(F.count("*").alias("reviews"))
+    rank = F.row_number().over(Window.orderBy(F.abs("weight").desc(), "term")).cast("int")
+    return weights.join(reviews, "term", "left").select(rank.alias("rank"), "term", "weight", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"))
+
+
+def model_drift(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """Accuracy per delivery month of the latest reviews, scored by a logistic model that knows only earlier ones."""
+    lab = cut_lineage(labelled(spark, data_dir, carry=["ingested_at"]).where(F.col("sentiment").isNotNull()))
+    split = cut_lineage(FT.latest_split(lab, test_share))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    model, _ = _train_one(spark, "logistic", train, test, vocab(spark, data_dir), TextResources.load(spark, data_dir, sentiment=False))
+    month = F.trunc(F.col("ingested_at").cast("date"), "month").alias("month")
+    scored = model.scored_columns(model.pipeline.transform(test), extra=[month, F.col("sentiment_binary").alias("label")])
+    return scored.groupBy("month").agg(
+        F.count("*").alias("reviews"), F.avg(F.col("label").cast("double")).alias("positive_share"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+
+
+def select_feature_terms(spark: SparkSession, data_dir: str, k: int = 98) -> DataFrame:
+    """A feature vocabulary chosen from the reviews: the words that best tell positive reviews from the others."""
+    return FT.select_terms(labelled(spark, data_dir).where(F.col("sentiment").isNotNull()), k)
+
+
 def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_models(spark, data_dir, ("svm",)).scored["svm"]
 

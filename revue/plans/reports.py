@@ -6,17 +6,18 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.functions import dates, text
 from revue.functions.labels import label_binary as _label_binary
 from revue.functions.labels import label_ternary as _label_ternary
 from revue.operators import cleaning, explore, fill, quality
+from revue.operators import lemmas as inflection
 from revue.operators.resources import TextResources
 from revue.plans.common import labelled, prepared, raw_reviews
 from revue.schema import REVIEW_COLUMNS, SELECTED_COLUMNS
-from revue.sources.reviews import read_stage, scan_reviews_dir, write_stage
+from revue.sources.reviews import read_resource, read_stage, scan_reviews_dir, write_stage
 from revue.session import run_folder
 
 
@@ -134,9 +135,12 @@ def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.expand_only(lowered, res, "lowered", "expanded").select("review_id", "expanded")
 
 
+def _tokens_of(c: Column) -> Column:
+    return text.tokenize(text.strip_digits(text.strip_punctuation(text.lowercase(c))))
+
+
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    bare = text.strip_digits(text.strip_punctuation(text.lowercase(F.col("text"))))
-    return _text(spark, data_dir).select("review_id", text.tokenize(bare).alias("tokens"))
+    return _text(spark, data_dir).select("review_id", _tokens_of(F.col("text")).alias("tokens"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +161,19 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.lemmatize_tokens(_kept(spark, data_dir, res), res, "kept", "lemmatized").select("review_id", "lemmatized")
 
 
+def extend_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lemma table with the regular inflected forms that occur in review bodies and titles.
+
+    Words of the lexicon, modifiers and feature vocabulary are not added, since they count as they are.
+    """
+    res = TextResources.load(spark, data_dir)
+    texts = raw_reviews(spark, data_dir).select(F.explode(F.array("text", "title")).alias("text"))
+    kept = cleaning.stopword_filter(texts.select(_tokens_of(F.col("text")).alias("tokens")), res, "tokens", "kept")
+    known = read_resource(spark, data_dir, "word_counts").select("word").union(res.lemmas.select("lemma"))
+    fixed = res.lexicon.select("word").union(res.modifiers.select("word")).union(read_resource(spark, data_dir, "feature_terms"))
+    return inflection.extend_lemmas(kept.select(F.explode("kept").alias("word")), res.lemmas, known, fixed)
+
+
 def clean_text(spark: SparkSession, data_dir: str, expand_first: bool = False) -> DataFrame:
     res = TextResources.load(spark, data_dir, sentiment=False)
     df = raw_reviews(spark, data_dir).select("review_id", "text", "title")

@@ -1,5 +1,6 @@
 """Trained models: better than the majority class, proper probabilities, and the same after reloading."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -25,3 +26,15 @@ def test_logistic_model_scores_and_reloads(spark, data_root, tmp_path):
     assert before and {r["review_id"]: r["prediction"] for r in loaded.score(reviews).collect()} == before
     alone = reviews.orderBy("review_id").limit(1)
     assert all(before[r["review_id"]] == r["prediction"] for r in loaded.score(alone).collect())
+
+
+def test_driver_weights_explain_the_scores(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    weights = {r["term"]: r["weight"] for r in modelling.satisfaction_drivers(spark, folder).collect()}
+    margins = {r["review_id"]: math.log(r["probability"][1] / r["probability"][0]) for r in modelling.train_logistic(spark, folder).collect()}
+    rest = dict(margins)
+    for r in modelling.scale_features(spark, folder).collect():
+        if r["review_id"] in rest:
+            rest[r["review_id"]] -= weights[r["term"]] * r["scaled"]
+    assert max(margins.values()) - min(margins.values()) > 1
+    assert max(rest.values()) - min(rest.values()) < 1e-6
