@@ -72,7 +72,7 @@ def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
         for batch in batches:
             marked = _marked(batch.column(0).to_pylist())
             for block in by_length(marked):
-                places = np.array([p for own in lattice.best([marked[i] for i in block]) for p in own])
+                places, _ = lattice.best([marked[i] for i in block])
                 total += np.bincount(places[places >= 0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(lattice.ids[seen]), pa.array(total[seen])], ["id", "n"])

@@ -118,9 +118,10 @@ class Lattice:
             scores[-1] = np.where(at[-1] >= 0, scores[-1], self.unknown)
             yield end, scores, at
 
-    def best(self, words: list[str]) -> list[list[int]]:
-        """Likeliest segmentation of equally long words, as places in ``ids``; -1 is an unknown character.
+    def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Likeliest segmentation of equally long words: the places in ``ids`` of all their pieces, and where each word's end.
 
+        The place -1 is an unknown character.
         Of equally likely ones, the last piece is the longest possible, then the one before it, and so on.
         """
         total = np.zeros((len(words[0]) + 1, len(words)))
@@ -133,14 +134,14 @@ class Lattice:
             total[end] = sums[choice, every]
             start[end] = end - len(scores) + choice
             place[end] = at[choice, every]
-        out = []
-        for starts, places in zip(start.T.tolist(), place.T.tolist()):
-            end, own = len(starts) - 1, []
-            while end:
-                own.append(places[end])
-                end = starts[end]
-            out.append(own[::-1])
-        return out
+        # All words step back together; those already at their start yield a filler.
+        place[0] = filler = -2
+        steps, end = [], np.full(len(words), len(words[0]))
+        while end.any():
+            steps.append(place[end, every])
+            end = start[end, every]
+        back = np.stack(steps[::-1], axis=1)
+        return back[back != filler], np.cumsum((back != filler).sum(axis=1))
 
     def log_likelihood(self, words: list[str]) -> np.ndarray:
         """Natural-log probability of equally long words, summed over all their segmentations."""
@@ -175,18 +176,18 @@ class PieceEncoder:
         return [v.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")] if v.byte_ids else [v.unknown_id]
 
     def learn(self, words: list[str]) -> None:
-        ids = self.lattice.ids.tolist()
         for block in by_length(words):
             own = [words[i] for i in block]
-            for word, places in zip(own, self.lattice.best(own)):
-                if -1 in places:
-                    out, at = [], 0
-                    for p in places:
-                        out += self._spell(word[at]) if p < 0 else [ids[p]]
-                        at += 1 if p < 0 else len(self.vocabulary.pieces[ids[p]])
-                else:
-                    out = [ids[p] for p in places]
-                self.known[word] = np.array(out, dtype="<i4").tobytes()
+            places, ends = self.lattice.best(own)
+            ids = np.where(places < 0, -1, self.lattice.ids[places]).astype("<i4")
+            raw, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.known.update(zip(own, [raw[a:b] for a, b in zip(bounds, bounds[1:])]))
+            for i in np.unique(np.searchsorted(ends, np.flatnonzero(places < 0), side="right")).tolist():
+                out, at = [], 0
+                for p in ids[bounds[i] // 4:bounds[i + 1] // 4].tolist():
+                    out += self._spell(own[i][at]) if p < 0 else [p]
+                    at += 1 if p < 0 else len(self.vocabulary.pieces[p])
+                self.known[own[i]] = np.array(out, dtype="<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
