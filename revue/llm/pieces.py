@@ -228,7 +228,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         written = [spelt.get(i) or p.replace(BLANK, " ").encode("utf-8") for i, p in enumerate(vocabulary.pieces)]
         for batch in batches:
             yield pd.Series([
-                None if own is None else b"".join([written[i] for i in own]).decode("utf-8", "replace")[1:] for own in batch
+                None if own is None else b"".join(map(written.__getitem__, own.tolist())).decode("utf-8", "replace")[1:] for own in batch
             ], dtype=object)
 
     return texts(ids)
