@@ -41,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token runs of all documents, packed into sequences of 2048 ids."""
+    """Token runs of all documents with their ids, packed into sequences of 2048 ids."""
     return queries.pack_documents(docs, queries.tokenizer_text("word_bpe_49k.json"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revue.llm import embedding_links, language_id, language_model, ngram_join, packing, pieces, quality_rules, secret_scan, site_quality, tokens, url_filters
 from revue.llm.url_filters import SiteRule
-from revue.session import table_path
+from revue.session import run_folder, table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,21 +32,35 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token runs of at most 2048 ids, packed into sequences of that length."""
-    return pack_documents(read(spark, data_dir, "documents"), tokenizer_text("word_bpe_49k.json"))
+    """All documents as token runs of at most 2048 ids, packed into sequences of that length.
+
+    ``ids_crc32`` is the checksum of a run's ids.
+    """
+    packed = pack_documents(read(spark, data_dir, "documents"), tokenizer_text("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> DataFrame:
-    """Cut each document's ids into runs and pack these; ``ids_crc32`` is the checksum of a run's ids."""
+    """Cut each document's ids into runs and pack these into sequences of ``capacity`` ids.
+
+    ``ids`` holds a run's ids as little-endian unsigned 32-bit numbers. The runs
+    of a ``sequence_id``, joined in the order of ``offset``, are a training sequence.
+    """
     cut = docs.select("doc_id", F.posexplode(tokens.id_pieces(F.col("text"), tokenizer_json, capacity)).alias("piece", "ids"))
     runs = cut.select(
+        F.monotonically_increasing_id().alias("run"),
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / 4).cast("long").alias("length"),
-        F.crc32("ids").alias("ids_crc32"),
+        "ids",
     )
-    return packing.pack(runs, "length", capacity)
+    # Stored, so that texts are encoded once and only the lengths go through the packing.
+    path = run_folder(docs.sparkSession, "token-runs")
+    runs.write.parquet(path)
+    runs = docs.sparkSession.read.schema(runs.schema).parquet(path)
+    places = packing.pack(runs.select("run", "length"), "length", capacity).select("run", "sequence_id", "offset")
+    return runs.join(places.hint("shuffle_hash"), "run").drop("run")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revue.llm import embedding_links, links, ngram_join, packing, queries
+from revue.llm import embedding_links, links, ngram_join, packing, queries, tokens
 
 
 def classes(ids, pairs):
@@ -104,6 +104,22 @@ def test_packing_places_every_run_once(spark):
     assert len(sequences) <= 1.02 * packing.bins_needed(np.array([n for _, n, _ in rows]), 100)
 
 
+def test_packed_runs_hold_the_ids_of_every_text(spark):
+    vocabulary = queries.tokenizer_text("word_bpe_49k.json")
+    texts = ["some words to pack " * 5, "a few more", None, "a few more", ""]
+    packed = queries.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary, 8).collect()
+    encoder, end = tokens.WordEncoder(vocabulary), np.array([tokens.END_ID], dtype="<u4").tobytes()
+    for i, text in enumerate(texts):
+        own = sorted((r["start"], bytes(r["ids"])) for r in packed if r["doc_id"] == i)
+        assert b"".join(ids for _, ids in own) == encoder.encode(text or "") + end
+    sequences = {}
+    for r in sorted(packed, key=lambda r: r["offset"]):
+        sequence = sequences.setdefault(r["sequence_id"], [])
+        assert len(sequence) == r["offset"] and len(r["ids"]) == 4 * r["length"]
+        sequence.extend(np.frombuffer(r["ids"], dtype="<u4").tolist())
+    assert max(map(len, sequences.values())) <= 8
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
