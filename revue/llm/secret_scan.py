@@ -36,8 +36,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# The key reaches to its END line. Where that is missing, it is the headers, long base64 runs and pure base64 lines that follow.
+# Possessive repeats keep long keys off the matcher's stack.
+_GAP = r"""(?:[\s"'>]|\\[nr])*+"""
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+"
+    rf"|(?:{_GAP}[A-Za-z0-9+/=]{{40,}}+)++(?:\x20[A-Za-z0-9+/=]++)?+"
+    r"""|(?:\s|\\[nr])++[A-Za-z0-9+/=]++(?![\x20\t]*+[^\s"'\\]))*+)"""
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_BODY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps_key", r"AIza[A-Za-z0-9_-]{35}"),
