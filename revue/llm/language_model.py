@@ -1,10 +1,9 @@
-"""Probability of texts under a subword lattice and the words of a corpus.
+"""Probability of texts under a subword lattice fitted to a corpus.
 
-A word's lattice probability sums over all ways to cut it into vocabulary
-pieces. The vocabulary's own scores choose the first segmentation of the
-corpus's distinct words, whose pieces then set the probabilities used. Words met
-in training mix their corpus share with the lattice; new words have the lattice
-alone, with the weight that the share of words met once suggests.
+A word's probability sums over all ways to cut it into vocabulary pieces, whether
+it was met in training or not. The vocabulary's own scores choose the first
+segmentation of the corpus's words. How often each piece occurs there, with every
+word counted as often as it was met, gives the probabilities used.
 
 Texts are dealt to blocks of bounded size. Only a block's distinct words meet
 the corpus-wide word table, so a word in every text is sent once per block.
@@ -62,7 +61,7 @@ def _marked(words: list[bytes]) -> list[str]:
 
 
 def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
-    """Probabilities of the pieces over the distinct words of a corpus, each cut in its likeliest way.
+    """Probabilities of the pieces over all words of a corpus (``word``, ``n``), each cut in its likeliest way.
 
     Every piece counts once more than it was seen. One row per piece comes to the driver.
     """
@@ -70,14 +69,15 @@ def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
         lattice = Lattice(vocabulary)
         total = np.zeros(len(lattice.ids), dtype=np.int64)
         for batch in batches:
-            marked = _marked(batch.column(0).to_pylist())
+            marked, met = _marked(batch.column(0).to_pylist()), batch.column(1).to_numpy()
             for block in by_length(marked):
-                places, _ = lattice.best([marked[i] for i in block])
-                total += np.bincount(places[places >= 0], minlength=len(total))
+                places, ends = lattice.best([marked[i] for i in block])
+                times = np.repeat(met[block], np.diff(ends, prepend=0))
+                total += np.bincount(places[places >= 0], times[places >= 0], len(total)).astype(np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(lattice.ids[seen]), pa.array(total[seen])], ["id", "n"])
 
-    rows = words.filter(F.col("word") != F.lit(END)).select("word").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = words.filter(F.col("word") != F.lit(END)).select("word", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = np.array(vocabulary.normal, dtype=float)
     for row in rows.collect():
         counts[row["id"]] += row["n"]
@@ -92,24 +92,14 @@ class WordModel:
     vocabulary: Vocabulary
     tokens: int  # all tokens of the training texts, their ends included
     distinct: int
-    once: int  # words met only once
     ends: int  # training texts
 
-    @property
-    def new_share(self) -> float:
-        """Weight of the lattice beside the corpus shares: the share of tokens met only once."""
-        return min(0.5, max(self.once, 1) / max(self.tokens, 2))
-
     def subword_log10(self, lattice: Lattice, words: list[bytes]) -> np.ndarray:
         marked, out = _marked(words), np.zeros(len(words))
         for block in by_length(marked):
             out[block] = lattice.log_likelihood([marked[i] for i in block]) / math.log(10)
         return out
 
-    def known_log10(self, lattice: Lattice, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        share = (1 - self.new_share) * counts / max(self.tokens, 1)
-        return np.log10(share + self.new_share * 10 ** self.subword_log10(lattice, words))
-
     def score_block(self, texts: list[str | None], words: list[bytes], counts: np.ndarray, scores: np.ndarray) -> Iterator[tuple]:
         """Tokens, known tokens, base score and score of each text, given the known words among them."""
         lattice, place = Lattice(self.vocabulary), dict(zip(words, range(len(words))))
@@ -120,7 +110,7 @@ class WordModel:
             new = list({w for text in own for w in text if w not in place})
             place.update(zip(new, range(len(place), len(place) + len(new))))
             counts = np.concatenate([counts, np.zeros(len(new), dtype=np.int64)])
-            scores = np.concatenate([scores, math.log10(self.new_share) + self.subword_log10(lattice, new)])
+            scores = np.concatenate([scores, self.subword_log10(lattice, new)])
             for text in own:
                 at = np.fromiter(map(place.__getitem__, text), dtype=np.int64, count=len(text))
                 met = counts[at]
@@ -147,7 +137,6 @@ def fit(docs: DataFrame, text: str, vocabulary: Vocabulary) -> tuple[WordModel,
     total = table.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
         F.count("*").alias("distinct"),
-        F.count(F.when(F.col("n") == 1, 1)).alias("once"),
         F.coalesce(F.max(F.when(F.col("word") == F.lit(END), F.col("n"))), F.lit(0)).alias("ends"),
     ).first()
     return WordModel(fit_pieces(table, vocabulary), **total.asDict()), table
@@ -169,7 +158,7 @@ def score_texts(docs: DataFrame, model: WordModel, table: DataFrame, key: str =
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(model.vocabulary)
         for batch in batches:
-            scores = model.known_log10(lattice, batch.column(0).to_pylist(), batch.column(1).to_numpy())
+            scores = model.subword_log10(lattice, batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "n", "score"])
 
     def score(own: pa.Table, words: pa.Table) -> pa.Table:
