@@ -66,14 +66,20 @@ def ngram_hashes(text: str | None, width: int = WIDTH) -> np.ndarray:
     return np.unique(_mixed(grams))
 
 
+def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Texts by ``id``, with a hash ``node`` that tells the texts of one id apart."""
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return rows.withColumn("node", F.xxhash64("id", "text"))
+
+
 def sketches(docs: DataFrame, key: str, text: str, width: int, samples: int) -> DataFrame:
-    """One row per text with a word: ``id``, a fingerprint of its n-gram set, and the n-gram that each sample picks."""
+    """One row per text with a word: ``id``, ``node``, a fingerprint of its n-gram set, and the n-gram that each sample picks."""
     seeds = _mixed(np.arange(1, samples + 1, dtype=np.uint64) * _STEP)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, picks = [], [], []
-            for own, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids, nodes, sets, picks = [], [], [], []
+            for own, value, node in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 grams = ngram_hashes(value.as_py(), width)
                 if own is None or not len(grams):
                     continue
@@ -82,11 +88,13 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, samples: int) ->
                     part = grams[i:i + 4096, None] ^ seeds
                     least = np.minimum(least, (part * _STEP ^ (part >> np.uint64(32))).min(axis=0))
                 ids.append(own)
+                nodes.append(node)
                 sets.append(grams.sum(dtype=np.uint64).tobytes() + (grams ^ (grams >> np.uint64(7))).sum(dtype=np.uint64).tobytes())
                 picks.append((least >> np.uint64(32)).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(picks, pa.binary())], ["id", "set", "picks"])
+            columns = [pa.array(ids, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()), pa.array(picks, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "set", "picks"])
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(sketch, "id long, set binary, picks binary")
+    return keyed(docs, key, text).select("id", "text", "node").mapInArrow(sketch, "id long, node long, set binary, picks binary")
 
 
 def candidate_links(sets: DataFrame, similarity: float, recall: float, steps: int) -> DataFrame:
@@ -174,25 +182,29 @@ def common_grams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def link_block(table: pa.Table, similarity: float, width: int) -> pa.Table:
-    """Exact links of each text with the other block, weighted by copies, and the smallest id that it reaches."""
+    """Exact links of each text with the other block, weighted by copies, and the smallest id that it reaches.
+
+    No document counts as linked with itself, though it may have several texts.
+    """
     table = table.take(pa.array(np.argsort(table["id"].to_numpy(), kind="stable")))
-    ids, copies, blocks = table["id"].to_numpy(), table["copies"].to_numpy(), table["block"].to_numpy()
+    ids, nodes, copies, blocks = (table[c].to_numpy() for c in ("id", "node", "copies", "block"))
     low, high = table["low"][0].as_py(), table["high"][0].as_py()
     sets = [ngram_hashes(t.as_py(), width) for t in table["text"]]
     first, second = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     if not len(first) or not len(second):
-        return pa.table({"id": ids[:0], "links": ids[:0], "near": ids[:0]})
+        return pa.table({"id": ids[:0], "node": ids[:0], "links": ids[:0], "near": ids[:0]})
     shared = common_grams([sets[i] for i in first], [sets[i] for i in second])
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     either = sizes[first][:, None] + sizes[second] - shared
     a, b = np.nonzero(shared >= similarity * either - 1e-6)
     a, b = first[a], second[b]
-    apart = a != b
-    links = np.bincount(a[apart], weights=copies[b[apart]], minlength=len(ids))
+    itself = ids[a] == ids[b]
+    links = np.bincount(a, weights=np.where(a == b, 0, copies[b] - itself), minlength=len(ids))
     if low != high:
-        links += np.bincount(b, weights=copies[a], minlength=len(ids))
-    linked = np.flatnonzero(links)
-    return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "near": ids[local_components(len(ids), a, b)][linked]})
+        links += np.bincount(b, weights=copies[a] - itself, minlength=len(ids))
+    linked = np.unique(np.concatenate([a[a != b], b[a != b]]))
+    near = ids[local_components(len(ids), a, b)]
+    return pa.table({"id": ids[linked], "node": nodes[linked], "links": links[linked].astype(np.int64), "near": near[linked]})
 
 
 def link_texts(
@@ -206,24 +218,32 @@ def link_texts(
     ``kept`` marks the document that has it. Copies are joined first and then
     compared as one. Null texts and those without a word link with nothing.
     ``key`` is a whole number; rows that repeat a key count as one document,
-    found by any of its texts. Rows with a null key are left out.
+    found by any of its texts. Where these differ, its ``n_links`` is that of
+    the text with most links, and others count it once per text that they
+    resemble. Rows with a null key are left out.
     """
     samples = steps * runs_for(recall, similarity, steps)
     every = cut_lineage(sketches(docs, key, text, width, samples))
-    classes = cut_lineage(every.groupBy("set").agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies"), F.min("picks").alias("picks")))
-    groups = components(candidate_links(classes.select("id", "picks"), similarity, recall, steps))
-    chosen = cut_lineage(groups.join(classes.select("id", "copies"), "id"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    members = chosen.join(texts, "id").groupBy("id", "component", "copies").agg(F.min("text").alias("text"))
+    # Each class is compared by the text of its smallest id, told by the node.
+    first = F.min(F.struct("id", "node")).alias("first")
+    classes = every.groupBy("set").agg(first, F.countDistinct("id").alias("copies"), F.min("picks").alias("picks"))
+    classes = cut_lineage(classes.select("set", "first.id", "first.node", "copies", "picks"))
+    groups = components(candidate_links(classes.select(F.col("node").alias("id"), "picks"), similarity, recall, steps))
+    chosen = cut_lineage(groups.withColumnRenamed("id", "node").join(classes.select("id", "node", "copies"), "node"))
+    members = chosen.join(keyed(docs, key, text), ["id", "node"]).groupBy("id", "node", "component", "copies").agg(F.min("text").alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
         return link_block(table, similarity, width)
 
-    dealt = deal_pairs(cut_lineage(members), ["component"], "id", BLOCK_ROWS)
-    near = cut_lineage(dealt.groupBy("component", "low", "high").applyInArrow(link, "id long, links long, near long"))
-    links = near.groupBy("id").agg(F.sum("links").alias("links"))
-    found = components(near.select(F.col("id").alias("a"), F.col("near").alias("b")))
-    per_class = classes.select("set", "id", "copies").join(links, "id", "left").join(found, "id", "left").select(
+    dealt = deal_pairs(cut_lineage(members), ["component"], "node", BLOCK_ROWS)
+    near = cut_lineage(dealt.groupBy("component", "low", "high").applyInArrow(link, "id long, node long, links long, near long"))
+    links = near.groupBy("id", "node").agg(F.sum("links").alias("links"))
+    # A document with several texts holds their classes together.
+    sets = F.xxhash64("set")
+    several = every.groupBy("id").agg(F.min(sets).alias("low"), F.max(sets).alias("high")).filter("low != high").select("id")
+    bridges = every.join(several, "id").select(F.col("id").alias("a"), "set").join(classes.select("set", F.col("id").alias("b")), "set").select("a", "b")
+    found = components(near.select(F.col("id").alias("a"), F.col("near").alias("b")).unionByName(bridges))
+    per_class = classes.select("set", "id", "node", "copies").join(links, ["id", "node"], "left").join(found, "id", "left").select(
         "set", F.coalesce("component", "id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     linked = every.select("id", "set").join(per_class, "set").groupBy("id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
     keys = docs.select(F.col(key).cast("long").alias("id")).dropna().distinct()

@@ -79,6 +79,13 @@ def test_text_links_equal_brute_force(spark, monkeypatch):
     assert ngram_join.link_texts(docs.limit(0)).count() == 0
 
 
+def test_a_document_is_found_by_each_of_its_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(3, a), (7, a), (7, b), (8, b), (9, b + " more"), (10, c), (10, c), (11, None)]
+    found = ngram_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {3: (3, 1), 7: (3, 2), 8: (3, 2), 9: (3, 2), 10: (10, 0), 11: (11, 0)}
+
+
 @pytest.mark.parametrize("lengths", [[], [10], [6, 6, 6], [5, 5, 5, 5], [7, 3, 6, 4, 5, 5], [0, 10, 1]])
 def test_bound_never_exceeds_the_bins_used(lengths):
     lengths = np.array(lengths, dtype=np.int64)
