@@ -27,9 +27,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, that with the smallest id."""
-    dropped = ngram_join.link_texts(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near-duplicates, that with the smallest id.
+
+    Every row is a document of its own: copies go even if they share an id or
+    have none, and different texts under one id stay. A row without an id is
+    kept only if no row of its class has one.
+    """
+    path = run_folder(spark, "numbered-documents")
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    linked = ngram_join.link_texts(numbered, key="row").filter("n_links > 0").select("row", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = linked.join(numbered.select("row", "doc_id"), "row").groupBy("class_id").agg(first).select("first.row")
+    dropped = linked.join(kept, "row", "left_anti").select("row")
+    return numbered.join(dropped, "row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

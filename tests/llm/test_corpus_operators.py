@@ -127,6 +127,15 @@ def test_packed_runs_hold_the_ids_of_every_text(spark):
     assert max(map(len, sequences.values())) <= 8
 
 
+def test_copies_go_whatever_their_ids(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(None, a), (5, a), (1, a), (1, a), (None, b), (None, b), (2, c), (2, d)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (2, d)], key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
