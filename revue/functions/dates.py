@@ -102,11 +102,3 @@ def _time_of(ts: Column) -> Column:
         ts.isNotNull(),
         F.concat(base, F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))),
     )
-
-
-def event_time(ts: Column) -> Column:
-    """A zoned ``TIMESTAMP`` whose UTC reading equals the wall clock of ``ts``, for watermarks."""
-    return F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
-    )

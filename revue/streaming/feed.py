@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revue.functions.dates import event_time, parse_timestamp
+from revue.functions.dates import parse_timestamp
 from revue.operators.cleaning import label_reviews
 from revue.operators.resources import TextResources
 from revue.schema import REVIEW_COLUMNS, REVIEW_SCHEMA, SENTIMENTS
 from revue.sources.reviews import nan_to_null
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Deliveries are in ingested_at order; this margin only absorbs clock jitter between crawlers.
-DELIVERY_LATENESS = "1 hour"
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -107,18 +105,14 @@ def _update(df: DataFrame, updates: str, checkpoint: str, drain: bool) -> Stream
 def delivery_counts_stream(feed: DataFrame, updates: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
     """Deliveries per ``(product_id, day, review_id)``, updated as rows arrive.
 
-    The watermark on delivery time closes a day once the feed has moved
-    past it, which evicts that day's state; the per-review grain keeps the
-    distinct count exact without holding id sets in one aggregate.
+    Days are never closed: a row that arrives out of order, however late,
+    still counts on its day. The state is one small row per product, day and
+    review; this grain keeps the distinct count exact without holding id sets
+    in one aggregate.
     """
     use_rocksdb_state(feed.sparkSession)
-    rows = feed.select("product_id", "review_id", F.col("ingested_at").cast("date").alias("day"), event_time(F.col("ingested_at")).alias("_t"))
-    counts = (
-        rows.withWatermark("_t", DELIVERY_LATENESS)
-        .groupBy("product_id", "day", "review_id", F.window("_t", "1 day"))
-        .agg(F.count("*").alias("deliveries"))
-        .drop("window")
-    )
+    rows = feed.select("product_id", "review_id", F.col("ingested_at").cast("date").alias("day"))
+    counts = rows.groupBy("product_id", "day", "review_id").agg(F.count("*").alias("deliveries"))
     return _update(counts, updates, checkpoint, drain)
 
 

@@ -52,6 +52,16 @@ def test_daily_sentiment_updates_late_days(spark, data_root):
     assert days[0].positive + days[0].negative + days[0].neutral == 3
 
 
+def test_delivery_counts_keep_rows_out_of_order(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, updates, ckpt = (os.path.join(root, x) for x in ("source", "updates", "ckpt"))
+    for name, ids, day in (("d1", [1, 2], 1), ("d2", [3], 9), ("d3", [4], 10), ("d4", [2, 5], 1)):
+        spark.createDataFrame(_rows(ids, day), REVIEW_SCHEMA).write.parquet(os.path.join(source, name))
+        S.run(S.delivery_counts_stream(S.read_feed(spark, source + "/*"), updates, ckpt))
+    days = {r.day.day: (r.deliveries, r.distinct_reviews) for r in S.delivery_counts(spark, updates).collect()}
+    assert days == {1: (4, 3), 9: (1, 1), 10: (1, 1)}
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(7)
     words = [f"w{i}" for i in range(40)]
