@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import embedding_links, language_id, language_model, ngram_join, packing, pieces, quality_rules, secret_scan, site_quality, tokens, url_filters
+from revue.llm import embedding_links, language_id, language_model, license_scan, ngram_join, packing, pieces, quality_rules, secret_scan, site_quality, tokens, url_filters, whitening
 from revue.llm.url_filters import SiteRule
 from revue.session import run_folder, table_path
 
@@ -149,3 +149,45 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(rule.kind) for rule in secret_scan.BASE_RULES]
     return found.select("doc.doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every embedding along the strongest components of all of them, in units of their deviation.
+
+    Embeddings that are null or hold null or non-finite entries are left out.
+    ``deviation`` is null where it outgrows a long.
+    """
+    rows = whitening.with_steps(read(spark, data_dir, "embeddings"), "embedding", "steps")
+    model, distinct = whitening.fit(rows, "steps", components)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(v / model.trace) if model.trace else None).cast("double") for v in model.variances])
+    error = whitening.identity_error(distinct, "steps", model)
+    found = rows.select("vec_id", whitening.whiten(F.col("steps"), model).alias("w"))
+    long = found.select("vec_id", F.expr("try_cast(w.deviation AS long)").alias("deviation"), F.posexplode("w.whitened").alias("at", "whitened"))
+    return long.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences of every document, as the places of three base phrases and as labels.
+
+    ``score`` is the best share of a licence's rare words in place: 1 for a base phrase, 0 without any licence.
+    """
+    found = license_scan.find_licenses(read(spark, data_dir, "documents"))
+    label = F.create_map(*[F.lit(part) for pair in license_scan.BASE_PHRASES.items() for part in pair])
+    base = F.transform("phrases", lambda p: label[p["phrase"]])
+
+    def written(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"].cast("long"))
+    score = F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)))
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), written(base).alias("base_labels"),
+        written(F.concat(base, F.transform("notices", lambda n: n["label"]))).alias("labels"), score.alias("score"),
+    )
