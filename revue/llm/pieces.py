@@ -22,8 +22,10 @@ BLANK = "▁"
 # Unknown characters cost this much more than the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Distinct words whose ids a worker remembers before it starts anew, and words solved at once.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 WORDS_AT_ONCE = 20_000
+# Characters of texts encoded at once.
+CHARS_AT_ONCE = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = regex.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -205,14 +207,35 @@ def piece_encoder(vocabulary: Vocabulary) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
+class PieceDecoder:
+    """Gives back the texts of piece ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        spelt = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        self.written = [spelt.get(i) or p.replace(BLANK, " ").encode("utf-8") for i, p in enumerate(vocabulary.pieces)]
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
+def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Texts in order, in lists of about ``CHARS_AT_ONCE`` characters."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or "") + 1
+        if held >= CHARS_AT_ONCE:
+            yield texts[start:i + 1]
+            start, held = i + 1, 0
+    yield texts[start:]
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Array of piece ids of a text; null and empty texts give an empty array."""
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = piece_encoder(vocabulary)
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series([x for i in range(0, len(texts), 500) for x in encoder.encode(texts[i:i + 500])], dtype=object)
+            yield pd.Series([x for some in slices(batch.tolist()) for x in encoder.encode(some)], dtype=object)
 
     return ids(text)
 
@@ -224,11 +247,27 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spelt = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-        written = [spelt.get(i) or p.replace(BLANK, " ").encode("utf-8") for i, p in enumerate(vocabulary.pieces)]
+        decoder = PieceDecoder(vocabulary)
         for batch in batches:
-            yield pd.Series([
-                None if own is None else b"".join(map(written.__getitem__, own.tolist())).decode("utf-8", "replace")[1:] for own in batch
-            ], dtype=object)
+            yield pd.Series([None if own is None else decoder.decode(own) for own in batch], dtype=object)
 
     return texts(ids)
+
+
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct of ``ids``, as ``encode`` gives them, and ``restored``: whether ``decode`` gives the text back (a null one as empty).
+
+    One Python step does both, so that no second set of workers holds the same texts.
+    """
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = piece_encoder(vocabulary), PieceDecoder(vocabulary)
+        for batch in batches:
+            ids, same = [], []
+            for some in slices(batch.tolist()):
+                found = encoder.encode(some)
+                same += [decoder.decode(own) == (t or "") for own, t in zip(found, some)]
+                ids += found
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
+
+    return both.asNondeterministic()(text)  # keeps plans from encoding a text again for each use of the result

@@ -74,10 +74,8 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    vocabulary = piece_vocabulary()
-    docs = read(spark, data_dir, "documents").select("doc_id", "text", pieces.encode(F.col("text"), vocabulary).alias("ids"))
-    same = pieces.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", same.alias("restored"))
+    found = read(spark, data_dir, "documents").select("doc_id", pieces.round_trip(F.col("text"), piece_vocabulary()).alias("found"))
+    return found.select("doc_id", F.size("found.ids").alias("n_pieces"), "found.ids", "found.restored")
 
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

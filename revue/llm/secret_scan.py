@@ -10,7 +10,7 @@ trigram runs over every text. All work on texts is done by built-in functions.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from re import _parser as patterns
@@ -18,7 +18,10 @@ from re import _parser as patterns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revue.functions.binding import let
+
 MAX_ALTERNATIVES = 64
+BLOCK_CHARS = 1000
 
 
 @dataclass(frozen=True)
@@ -147,22 +150,34 @@ def candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return held.groupBy("id").agg(F.collect_set("rule").alias("rules"))
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each value, ``join`` of it and all before it, for an associative ``join``.
+
+    Each step doubles how far every entry reaches back, so that n values take n log n work.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def widen(done: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(done, lambda v, i: F.when(i < back, v).otherwise(join(F.get(done, i - back), v)))
+
+    return F.aggregate(steps, values, widen)
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Matches of a rule from left to right, as structs of ``start`` and ``end`` in characters."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     kept = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     between = F.split(text, rule.pattern, -1)
-    parts = F.arrays_zip(between.alias("before"), matches.alias("match"), kept.alias("kept"))
-    none = F.array().cast("array<struct<start:int,end:int,size:int>>")
+    parts = F.filter(F.arrays_zip(between.alias("before"), matches.alias("match"), kept.alias("kept")), lambda p: p["match"].isNotNull())
 
-    def place(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(part["before"])
-        own = F.struct(start.alias("start"), (start + F.length(part["match"])).alias("end"), F.length(part["kept"]).alias("size"))
-        return F.concat(done, F.array(own))
+    def place(part: Column) -> Column:
+        ends = running(F.transform(part, lambda p: F.length(p["before"]) + F.length(p["match"])), lambda a, b: a + b)
+        return let(ends, lambda end: F.transform(part, lambda p, i: F.struct(
+            (end[i] - F.length(p["match"])).alias("start"), end[i].alias("end"), F.length(p["kept"]).alias("size"))))
 
-    found = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()), none, place)
-    return F.filter(found, lambda s: s["size"] >= rule.least)
+    return F.filter(let(parts, place), lambda s: s["size"] >= rule.least)
 
 
 def _marked(found: Column, number: int, rule: Rule) -> Column:
@@ -190,12 +205,20 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
 
 def redact(text: Column, secrets: Column, mark: str = "<secret>") -> Column:
     """Text with every span replaced by ``mark``, overlapping spans by one; a null text stays null."""
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-
-    def cut(done: Column, s: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(before, F.lit(mark)))).otherwise(done["parts"])
-        return F.struct(parts.alias("parts"), F.greatest(done["at"], s["end"]).alias("at"))
-
-    whole = F.aggregate(secrets, start, cut, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, whole).otherwise(text)
+    def cut(ends: Column, blocks: Column) -> Column:
+        def part(start: Column, length: Column) -> Column:
+            first, skipped = F.floor(start / BLOCK_CHARS).cast("int"), start % BLOCK_CHARS
+            held = F.slice(blocks, first + 1, F.floor((skipped + length) / BLOCK_CHARS).cast("int") + 1)
+            return F.substring(F.array_join(held, ""), skipped + 1, length)
+
+        def before(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.concat(part(at, s["start"] - at), F.lit(mark))).otherwise("")
+
+        last = F.element_at(ends, -1)
+        return F.concat(F.array_join(F.transform(secrets, before), ""), part(last, F.length(text) - last))
+
+    ends = running(F.transform(secrets, lambda s: s["end"]), F.greatest)
+    # Finding a place in a text takes a walk from its start, so the walks are kept within blocks.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.when(F.size(secrets) > 0, let(ends, lambda e: let(blocks, lambda b: cut(e, b)))).otherwise(text)

@@ -23,7 +23,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revue.session import cut_lineage
+from revue.session import cut_lineage, run_folder
 
 # Bound on the labelled documents that the evidence model is fitted to.
 FIT_ROWS = 20_000
@@ -155,7 +155,11 @@ def site_priors(docs: DataFrame, evidence: Evidence, host: Column, path: Column,
     shares = hosts.select("host", ((F.col("good") + k * overall) / (F.col("n") + k)).alias("host_share"))
     joined = cut_lineage(paths.join(shares, "host"))
     k = _strength(joined, F.col("host_share"))
-    return cut_lineage(joined.select("host", "path", ((F.col("good") + k * F.col("host_share")) / (F.col("n") + k)).alias("prior")))
+    priors = joined.select("host", "path", ((F.col("good") + k * F.col("host_share")) / (F.col("n") + k)).alias("prior"))
+    # A written table brings its true size, so that a join with it sends the priors to the texts wherever they are small.
+    folder = run_folder(docs.sparkSession, "site-priors")
+    priors.write.parquet(folder)
+    return docs.sparkSession.read.schema(priors.schema).parquet(folder)
 
 
 def _site(name: Column) -> Column:

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 END_ID = 0
 # Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
+
+
+class RareCharacter(ValueError):
+    """A word holds a character that Python's Unicode tables do not know."""
 
 
 class WordIds(dict):
@@ -32,6 +36,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            raise RareCharacter
         written = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.characters)
         self[word] = ids = np.array([t.id for t in self.merge(written)], dtype="<u4").tobytes()
         return ids
@@ -56,11 +62,14 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
-        if any(mark in text for mark in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        # The vocabulary lower-cases letter by letter, so a final capital sigma gets no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self.ids.__getitem__, self.words.findall(text)))
+        if not any(mark in text for mark in self.special):
+            # The vocabulary lower-cases letter by letter, so a final capital sigma gets no form of its own.
+            plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            try:
+                return b"".join(map(self.ids.__getitem__, self.words.findall(plain)))
+            except RareCharacter:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
