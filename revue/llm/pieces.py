@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -229,13 +230,20 @@ def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
     yield texts[start:]
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of ids as one Arrow column, without a Python object per id."""
+    ends = np.cumsum([0, *map(len, ids)])
+    values = np.concatenate(ids) if ids else np.zeros(0, dtype="<i4")
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Array of piece ids of a text; null and empty texts give an empty array."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(vocabulary)
         for batch in batches:
-            yield pd.Series([x for some in slices(batch.tolist()) for x in encoder.encode(some)], dtype=object)
+            yield id_lists([x for some in slices(batch.to_pylist()) for x in encoder.encode(some)])
 
     return ids(text)
 
@@ -259,15 +267,15 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
 
     One Python step does both, so that no second set of workers holds the same texts.
     """
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = piece_encoder(vocabulary), PieceDecoder(vocabulary)
         for batch in batches:
             ids, same = [], []
-            for some in slices(batch.tolist()):
+            for some in slices(batch.to_pylist()):
                 found = encoder.encode(some)
                 same += [decoder.decode(own) == (t or "") for own, t in zip(found, some)]
                 ids += found
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())], names=["ids", "restored"])
 
     return both.asNondeterministic()(text)  # keeps plans from encoding a text again for each use of the result
