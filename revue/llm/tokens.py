@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 END_ID = 0
 # Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 
 
 class RareCharacter(ValueError):
