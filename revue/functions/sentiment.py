@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revue.functions.binding import let
+from revue.functions.lookup import Lookup
 from revue.functions.text import space_tokens
 
 DISTANCE_FACTORS = [1.0, 0.95, 0.9]
@@ -26,7 +27,7 @@ NEGATION_FACTOR = -0.74
 NORMALIZATION_ALPHA = 15.0
 
 
-def compound_score(cleaned: Column, valence: Column, boost: Column, negates: Column) -> Column:
+def compound_score(cleaned: Column, valence: Lookup, boost: Lookup, negates: Lookup) -> Column:
     """Compound score in [-1, 1]; NULL text gives NULL.
 
     ``valence`` maps lexicon words to valence, ``boost`` maps modifier words
@@ -35,7 +36,7 @@ def compound_score(cleaned: Column, valence: Column, boost: Column, negates: Col
     return let(space_tokens(cleaned), lambda tokens: _score_tokens(tokens, valence, boost, negates))
 
 
-def _score_tokens(tokens: Column, valence: Column, boost: Column, negates: Column) -> Column:
+def _score_tokens(tokens: Column, valence: Lookup, boost: Lookup, negates: Lookup) -> Column:
     factors = F.array(*[F.lit(f) for f in DISTANCE_FACTORS])
 
     def token_value(t: Column, i: Column) -> Column:

@@ -1,6 +1,6 @@
 """Text cleaning steps as native column expressions (no Python UDF).
 
-Resources such as stop words or lemmas arrive as map or string columns (see
+Resources such as stop words or lemmas arrive as lookup or string columns (see
 ``revue.operators.resources``), so every function here stays row-local: no
 shuffle, no join, and the work per row is proportional to its text.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revue.functions.lookup import Lookup
+
 # Characters kept by punctuation stripping: letters, numbers, underscore and
 # white space (Unicode classes; \x1c-\x1f are separators Python counts as space).
 PUNCTUATION_PATTERN = r"(?U)[^\p{L}\p{N}_\s\x1c-\x1f]"
@@ -46,7 +48,7 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, F.lit(EDGE_SPACE_PATTERN), F.lit(""))
 
 
-def expand_contractions(c: Column, expansions: Column, pattern: Column) -> Column:
+def expand_contractions(c: Column, expansions: Lookup, pattern: Column) -> Column:
     """Replace contractions, scanning left to right, longest form first.
 
     ``pattern`` splits the text into pieces that are either one whole
@@ -67,23 +69,23 @@ def tokenize(c: Column) -> Column:
     return F.flatten(F.transform(tokens, lambda t: F.coalesce(split_forms[t], F.array(t))))
 
 
-def remove_stopwords(tokens: Column, stop_words: Column, keep: list[str] | None = None) -> Column:
-    """Drop tokens found in the ``stop_words`` map, except the ``keep`` words; order and repeats stay."""
+def remove_stopwords(tokens: Column, stop_words: Lookup, keep: list[str] | None = None) -> Column:
+    """Drop tokens found in ``stop_words``, except the ``keep`` words; order and repeats stay."""
     keep = KEEP_WORDS if keep is None else keep
     keep_arr = F.array(*map(F.lit, keep)) if keep else F.array().cast("array<string>")
     return F.filter(tokens, lambda t: F.array_contains(keep_arr, t) | stop_words[t].isNull())
 
 
-def lemmatize(tokens: Column, lemmas: Column) -> Column:
+def lemmatize(tokens: Column, lemmas: Lookup) -> Column:
     """Replace each token by its lemma when it has one and join with single spaces."""
     return F.array_join(F.transform(tokens, lambda t: F.coalesce(lemmas[t], t)), " ")
 
 
 def clean_text(
     c: Column,
-    stop_words: Column,
-    lemmas: Column,
-    expansions: Column,
+    stop_words: Lookup,
+    lemmas: Lookup,
+    expansions: Lookup,
     contraction_pattern: Column,
     expand_first: bool = False,
     keep: list[str] | None = None,

@@ -1,6 +1,6 @@
 """Cleaning and sentiment scoring of review tables.
 
-All steps are row-local expressions over the attached resource maps, so a
+All steps are row-local expressions over the attached resource lookups, so a
 review table is cleaned and scored in one pass with no shuffle.
 """
 
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revue.functions import labels, sentiment, text
+from revue.functions.lookup import Lookup
 from revue.operators import resources as R
 
 
 def _cleaned(column: str, expand_first: bool):
     return text.clean_text(
         F.col(column),
-        F.col(R.STOP_COL),
-        F.col(R.LEMMA_COL),
-        F.col(R.EXPANSION_COL),
+        Lookup(F.col(R.STOP_COL)),
+        Lookup(F.col(R.LEMMA_COL)),
+        Lookup(F.col(R.EXPANSION_COL)),
         F.col(R.CONTRACTION_PATTERN_COL),
         expand_first=expand_first,
     )
@@ -41,7 +42,7 @@ def score_reviews(df: DataFrame, res: R.TextResources, cleaned: str = "cleaned_r
     """Add ``compound`` and ``sentiment`` from an already cleaned column."""
     out = df.withColumns(res.sentiment_columns())
     out = out.withColumn(
-        "compound", sentiment.compound_score(F.col(cleaned), F.col(R.VALENCE_COL), F.col(R.BOOST_COL), F.col(R.NEGATES_COL))
+        "compound", sentiment.compound_score(F.col(cleaned), Lookup(F.col(R.VALENCE_COL)), Lookup(F.col(R.BOOST_COL)), Lookup(F.col(R.NEGATES_COL)))
     )
     out = out.withColumn("sentiment", labels.sentiment_label(F.col("compound")))
     return R.detach(out)
@@ -59,7 +60,7 @@ def label_reviews(
     out = out.withColumns({dst: _cleaned(src, expand_first) for src, dst in columns.items()})
     out = out.withColumn(
         "compound",
-        sentiment.compound_score(F.col("cleaned_review"), F.col(R.VALENCE_COL), F.col(R.BOOST_COL), F.col(R.NEGATES_COL)),
+        sentiment.compound_score(F.col("cleaned_review"), Lookup(F.col(R.VALENCE_COL)), Lookup(F.col(R.BOOST_COL)), Lookup(F.col(R.NEGATES_COL))),
     )
     out = out.withColumn("sentiment", labels.sentiment_label(F.col("compound")))
     out = out.withColumns(
@@ -74,19 +75,19 @@ def label_reviews(
 def expand_only(df: DataFrame, res: R.TextResources, column: str, out: str) -> DataFrame:
     """Expand contractions of an already lower-cased column."""
     tmp = res.attach(df)
-    tmp = tmp.withColumn(out, text.expand_contractions(F.col(column), F.col(R.EXPANSION_COL), F.col(R.CONTRACTION_PATTERN_COL)))
+    tmp = tmp.withColumn(out, text.expand_contractions(F.col(column), Lookup(F.col(R.EXPANSION_COL)), F.col(R.CONTRACTION_PATTERN_COL)))
     return R.detach(tmp)
 
 
 def stopword_filter(df: DataFrame, res: R.TextResources, column: str, out: str) -> DataFrame:
     """Drop stop words from a token-array column."""
     tmp = res.attach(df)
-    tmp = tmp.withColumn(out, text.remove_stopwords(F.col(column), F.col(R.STOP_COL)))
+    tmp = tmp.withColumn(out, text.remove_stopwords(F.col(column), Lookup(F.col(R.STOP_COL))))
     return R.detach(tmp)
 
 
 def lemmatize_tokens(df: DataFrame, res: R.TextResources, column: str, out: str) -> DataFrame:
     """Lemmatize a token-array column into cleaned text."""
     tmp = res.attach(df)
-    tmp = tmp.withColumn(out, text.lemmatize(F.col(column), F.col(R.LEMMA_COL)))
+    tmp = tmp.withColumn(out, text.lemmatize(F.col(column), Lookup(F.col(R.LEMMA_COL))))
     return R.detach(tmp)

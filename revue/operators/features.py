@@ -4,7 +4,7 @@ explicit degree-3 polynomial kernel map.
 Per-review features are kept as arrays of ``struct(term, value)`` sorted by
 term and computed inside the row; fitted statistics (document frequency,
 deviations) are small keyed aggregates over the fixed vocabulary that reach
-the rows as scalar-subquery maps. Only the long output form explodes rows.
+the rows as scalar-subquery lookups. Only the long output form explodes rows.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from revue.functions.binding import let
 from revue.functions.dates import ntz_to_micros
+from revue.functions.lookup import Lookup
 from revue.functions.text import feature_tokens
-from revue.operators.resources import check_bounded, map_of
+from revue.operators.resources import check_bounded, lookup_table
 from revue.session import cut_lineage
 
 MAX_VOCABULARY = 100_000
@@ -29,11 +30,11 @@ def vocabulary(feature_terms: DataFrame) -> DataFrame:
     return check_bounded(terms, "feature_terms", MAX_VOCABULARY)
 
 
-def vocabulary_map(vocab: DataFrame) -> Column:
-    return map_of(vocab.select("term", F.lit(True).alias("v")), "term", "v")
+def vocabulary_lookup(vocab: DataFrame) -> Column:
+    return lookup_table(vocab.select("term", F.lit(True).alias("v")), "term", "v")
 
 
-def term_counts(text: Column, vocab: Column) -> Column:
+def term_counts(text: Column, vocab: Lookup) -> Column:
     """Per row: ``array<struct<term, count>>`` of vocabulary tokens, sorted by term."""
 
     def count_all(toks: Column) -> Column:
@@ -50,7 +51,7 @@ def term_counts(text: Column, vocab: Column) -> Column:
 
 def vocabulary_counts(df: DataFrame, vocab: DataFrame, column: str = "cleaned_review") -> DataFrame:
     """``(review_id, term, count)`` for every vocabulary term a review contains."""
-    counts = df.withColumn("_v", vocabulary_map(vocab)).select("review_id", F.explode(term_counts(F.col(column), F.col("_v"))).alias("c"))
+    counts = df.withColumn("_v", vocabulary_lookup(vocab)).select("review_id", F.explode(term_counts(F.col(column), Lookup(F.col("_v")))).alias("c"))
     return counts.select("review_id", "c.term", "c.count")
 
 
@@ -60,9 +61,9 @@ def fit_idf(df: DataFrame, vocab: DataFrame, column: str = "cleaned_review") ->
     ``n`` counts rows with a non-NULL ``column``, including rows with no
     vocabulary term. Returns ``(term, idf)`` for every vocabulary term.
     """
-    rows = df.where(F.col(column).isNotNull()).withColumn("_v", vocabulary_map(vocab))
+    rows = df.where(F.col(column).isNotNull()).withColumn("_v", vocabulary_lookup(vocab))
     n = rows.agg(F.count("*")).scalar()
-    doc_freq = rows.select(F.explode(term_counts(F.col(column), F.col("_v"))).alias("c")).groupBy(F.col("c.term").alias("term")).agg(
+    doc_freq = rows.select(F.explode(term_counts(F.col(column), Lookup(F.col("_v")))).alias("c")).groupBy(F.col("c.term").alias("term")).agg(
         F.count("*").alias("df")
     )
     idf = vocab.join(doc_freq, "term", "left").select(
@@ -71,7 +72,7 @@ def fit_idf(df: DataFrame, vocab: DataFrame, column: str = "cleaned_review") ->
     return idf
 
 
-def tfidf_weights(text: Column, vocab: Column, idf: Column) -> Column:
+def tfidf_weights(text: Column, vocab: Lookup, idf: Lookup) -> Column:
     """Per row: L2-normalized ``count · idf`` as ``array<struct<term, weight>>`` (weights > 0)."""
 
     def normalize(raw: Column) -> Column:
@@ -90,8 +91,8 @@ def tfidf_weights(text: Column, vocab: Column, idf: Column) -> Column:
 
 def with_tfidf(df: DataFrame, vocab: DataFrame, idf: DataFrame, column: str = "cleaned_review", out: str = "weights") -> DataFrame:
     """Add the TF-IDF array column ``out`` using fitted ``idf``."""
-    tmp = df.withColumns({"_v": vocabulary_map(vocab), "_idf": map_of(idf, "term", "idf")})
-    return tmp.withColumn(out, tfidf_weights(F.col(column), F.col("_v"), F.col("_idf"))).drop("_v", "_idf")
+    tmp = df.withColumns({"_v": vocabulary_lookup(vocab), "_idf": lookup_table(idf, "term", "idf")})
+    return tmp.withColumn(out, tfidf_weights(F.col(column), Lookup(F.col("_v")), Lookup(F.col("_idf")))).drop("_v", "_idf")
 
 
 def explode_weights(df: DataFrame, column: str = "weights", value: str = "weight", keys: list[str] | None = None) -> DataFrame:
@@ -167,7 +168,7 @@ def fit_scale(train: DataFrame, column: str = "weights") -> DataFrame:
     return sums.select("term", F.when(variance > 1e-12 * mean_square, F.sqrt(variance)).otherwise(0.0).alias("sd"))
 
 
-def scaled_weights(weights: Column, sd: Column) -> Column:
+def scaled_weights(weights: Column, sd: Lookup) -> Column:
     """Divide each weight by its term's deviation; a zero or unknown deviation leaves it unchanged."""
     return F.transform(
         weights,
@@ -179,8 +180,8 @@ def scaled_weights(weights: Column, sd: Column) -> Column:
 
 
 def with_scaled(df: DataFrame, sd: DataFrame, column: str = "weights", out: str = "scaled") -> DataFrame:
-    tmp = df.withColumn("_sd", map_of(sd, "term", "sd"))
-    return tmp.withColumn(out, scaled_weights(F.col(column), F.col("_sd"))).drop("_sd")
+    tmp = df.withColumn("_sd", lookup_table(sd, "term", "sd"))
+    return tmp.withColumn(out, scaled_weights(F.col(column), Lookup(F.col("_sd")))).drop("_sd")
 
 
 def kernel_monomials(scaled: Column, gamma: float = 0.01, value: str = "scaled") -> Column:

@@ -1,6 +1,6 @@
-"""Language resources attached to rows as map columns.
+"""Language resources attached to rows as lookup columns.
 
-Each resource table becomes one map value through a scalar subquery: Spark
+Each resource table becomes one lookup value through a scalar subquery: Spark
 evaluates it once per query and ships the value with the tasks, like a
 broadcast. The tables are checked against a row bound first, so what is
 shipped has a proven size; larger dictionaries belong in a join instead
@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revue.functions.lookup import BUCKETS, bucket_of
 from revue.sources.reviews import read_resource
 
 MAX_RESOURCE_ROWS = 200_000
 
-# Column names under which the maps are attached to rows.
+# Column names under which the lookups are attached to rows.
 STOP_COL = "_res_stop"
 LEMMA_COL = "_res_lemma"
 EXPANSION_COL = "_res_expansion"
@@ -37,10 +38,12 @@ def check_bounded(df: DataFrame, name: str, max_rows: int = MAX_RESOURCE_ROWS) -
     return df
 
 
-def map_of(df: DataFrame, key: str, value: str) -> Column:
-    """A scalar subquery holding ``df`` as one map from ``key`` to ``value``; NULL keys are skipped."""
-    entries = df.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("e"))
-    return entries.agg(F.map_from_entries(F.collect_list("e"))).scalar()
+def lookup_table(df: DataFrame, key: str, value: str) -> Column:
+    """A scalar subquery holding ``df`` as the buckets of a :class:`Lookup` from ``key`` to ``value``; NULL keys are skipped."""
+    entries = df.where(F.col(key).isNotNull()).select(bucket_of(F.col(key)).alias("b"), F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("e"))
+    maps = entries.groupBy("b").agg(F.map_from_entries(F.collect_list("e")).alias("m"))
+    held = maps.agg(F.map_from_entries(F.collect_list(F.struct("b", "m"))).alias("held"))
+    return held.select(F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda b: F.col("held")[b])).scalar()
 
 
 def contraction_pattern(contractions: DataFrame) -> Column:
@@ -97,9 +100,9 @@ class TextResources:
     def cleaning_columns(self) -> dict[str, Column]:
         stop = self.stopwords.select("word", F.lit(True).alias("flag"))
         return {
-            STOP_COL: map_of(stop, "word", "flag"),
-            LEMMA_COL: map_of(self.lemmas, "form", "lemma"),
-            EXPANSION_COL: map_of(self.contractions, "form", "expansion"),
+            STOP_COL: lookup_table(stop, "word", "flag"),
+            LEMMA_COL: lookup_table(self.lemmas, "form", "lemma"),
+            EXPANSION_COL: lookup_table(self.contractions, "form", "expansion"),
             CONTRACTION_PATTERN_COL: contraction_pattern(self.contractions),
         }
 
@@ -107,13 +110,13 @@ class TextResources:
         if self.lexicon is None or self.modifiers is None:
             raise ValueError("sentiment needs the lexicon and modifiers tables")
         return {
-            VALENCE_COL: map_of(self.lexicon, "word", "valence"),
-            BOOST_COL: map_of(self.modifiers, "word", "boost"),
-            NEGATES_COL: map_of(self.modifiers, "word", "negates"),
+            VALENCE_COL: lookup_table(self.lexicon, "word", "valence"),
+            BOOST_COL: lookup_table(self.modifiers, "word", "boost"),
+            NEGATES_COL: lookup_table(self.modifiers, "word", "negates"),
         }
 
     def attach(self, df: DataFrame, sentiment: bool = False) -> DataFrame:
-        """``df`` with the resource maps as columns (drop them with :func:`detach`)."""
+        """``df`` with the resource lookups as columns (drop them with :func:`detach`)."""
         cols = self.cleaning_columns()
         if sentiment:
             cols.update(self.sentiment_columns())

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revue.functions.lookup import Lookup
 from revue.operators import features as FT
 from revue.operators import metrics as M
 from revue.operators import models as ML
@@ -87,8 +88,8 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vocabulary term: reviews mentioning it, their mean compound and negative share."""
     lab = labelled(spark, data_dir)
     vocabulary = vocab(spark, data_dir)
-    rows = lab.withColumn("_v", FT.vocabulary_map(vocabulary)).select(
-        "compound", "sentiment", F.explode(FT.term_counts(F.col("cleaned_review"), F.col("_v"))).alias("c")
+    rows = lab.withColumn("_v", FT.vocabulary_lookup(vocabulary)).select(
+        "compound", "sentiment", F.explode(FT.term_counts(F.col("cleaned_review"), Lookup(F.col("_v")))).alias("c")
     )
     per_term = rows.groupBy(F.col("c.term").alias("term")).agg(
         F.count("*").alias("reviews"),
