@@ -101,7 +101,18 @@ def collocations(
     min_score: float = COLLOCATION_MIN_SCORE,
     min_count: int = COLLOCATION_MIN_COUNT,
 ) -> DataFrame:
-    """Adjacent word pairs scored by Dunning's log-likelihood G².
+    """Adjacent word pairs scored by Dunning's log-likelihood G²: ``(first, second, count, score)``."""
+    return collocations_by(df.withColumn("_all", F.lit(True)), "_all", column, min_score, min_count).drop("_all")
+
+
+def collocations_by(
+    df: DataFrame,
+    key: str,
+    column: str = "cleaned_review",
+    min_score: float = COLLOCATION_MIN_SCORE,
+    min_count: int = COLLOCATION_MIN_COUNT,
+) -> DataFrame:
+    """The collocations of each group of reviews; ``key`` has few values and no NULL.
 
     The 2×2 table counts the ``N - R`` adjacent positions (``N`` tokens, ``R``
     non-empty reviews) by first-is-a and second-is-b, with the token counts
@@ -112,17 +123,18 @@ def collocations(
 
     # One pass counts tokens (no second), adjacent pairs, and non-empty reviews (neither).
     none = F.lit(None)
-    toks = df.select(space_tokens(F.col(column)).alias("t"))
+    toks = df.select(key, space_tokens(F.col(column)).alias("t"))
     pairs = F.zip_with(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))), F.slice("t", 2, F.greatest(F.size("t"), F.lit(0))), entry)
     entries = F.concat(F.transform("t", lambda w: entry(w, none)), pairs, F.transform(F.slice("t", 1, 1), lambda _w: entry(none, none)))
-    counts = cut_lineage(toks.select(F.explode(entries).alias("e")).groupBy("e.first", "e.second").agg(F.count("*").alias("count")))
-    unigrams = counts.where(F.col("first").isNotNull() & F.col("second").isNull()).select(F.col("first").alias("term"), F.col("count").alias("c"))
+    counts = cut_lineage(toks.select(key, F.explode(entries).alias("e")).groupBy(key, "e.first", "e.second").agg(F.count("*").alias("count")))
+    unigrams = counts.where(F.col("first").isNotNull() & F.col("second").isNull()).select(key, F.col("first").alias("term"), F.col("count").alias("c"))
     reviews = F.when(F.col("first").isNull(), -F.col("count"))
-    totals = counts.where(F.col("second").isNull()).agg(F.sum(F.coalesce(reviews, F.col("count"))).cast("double")).scalar()
+    positions = counts.where(F.col("second").isNull()).groupBy(key).agg(F.sum(F.coalesce(reviews, F.col("count"))).cast("double").alias("m"))
+    totals = positions.agg(F.map_from_entries(F.collect_list(F.struct(key, "m")))).scalar()
     pair_counts = counts.where((F.col("first") != F.col("second")) & (F.col("count") >= min_count))
-    a = unigrams.select(F.col("term").alias("first"), F.col("c").alias("ca"))
-    b = unigrams.select(F.col("term").alias("second"), F.col("c").alias("cb"))
-    j = pair_counts.join(a, "first").join(b, "second").withColumn("m", totals)
+    a = unigrams.select(key, F.col("term").alias("first"), F.col("c").alias("ca"))
+    b = unigrams.select(key, F.col("term").alias("second"), F.col("c").alias("cb"))
+    j = pair_counts.join(a, [key, "first"]).join(b, [key, "second"]).withColumn("m", totals[F.col(key)])
     o11 = F.col("count").cast("double")
     o12 = F.col("ca") - F.col("count")
     o21 = F.col("cb") - F.col("count")
@@ -134,7 +146,46 @@ def collocations(
         _xlogx_ratio(o11, r1 * c1 / m) + _xlogx_ratio(o12, r1 * c2 / m)
         + _xlogx_ratio(o21, r2 * c1 / m) + _xlogx_ratio(o22, r2 * c2 / m)
     )
-    return j.withColumn("score", g2).where(F.col("score") > min_score).select("first", "second", "count", "score")
+    return j.withColumn("score", g2).where(F.col("score") > min_score).select(key, "first", "second", "count", "score")
+
+
+def word_cloud(df: DataFrame, k: int = TOP_K, column: str = "cleaned_review") -> DataFrame:
+    """Words and phrases in one ranking, for all reviews and for those of each sentiment: ``(cloud, rank, term, count, weight)``.
+
+    Phrases are the collocations of a cloud's own reviews. A phrase's count is
+    taken off both its words, so that nothing counts twice; plurals merge into
+    their singular, and words with nothing left go.
+    """
+    clouds = F.explode(F.array_compact(F.array(F.lit("all"), "sentiment"))).alias("cloud")
+    rows = df.select(clouds, column)
+    phrases = cut_lineage(collocations_by(rows, "cloud", column).select("cloud", "first", "second", "count"))
+    taken = phrases.select("cloud", F.explode(F.array("first", "second")).alias("term"), "count").groupBy("cloud", "term").agg(F.sum("count").alias("taken"))
+    left = _token_counts(rows, ["cloud"], column).join(taken, ["cloud", "term"], "left")
+    words = _merge_plurals(left.select("cloud", "term", (F.col("count") - F.coalesce("taken", F.lit(0))).alias("count")), ["cloud"])
+    entries = words.where(F.col("count") > 0).unionByName(phrases.select("cloud", F.concat_ws(" ", "first", "second").alias("term"), "count"))
+    w = Window.partitionBy("cloud").orderBy(F.col("count").desc(), F.col("term"))
+    top = entries.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    weight = F.col("count") / F.max("count").over(Window.partitionBy("cloud"))
+    return top.select("cloud", "rank", "term", "count", weight.alias("weight"))
+
+
+def counts_by_dimension(df: DataFrame) -> DataFrame:
+    """Reviews by sentiment, rating and recommendation for every combination of product, brand and month, and in total.
+
+    ``level`` names the dimensions of a row; the others are NULL. One pass over the
+    reviews counts all levels.
+    """
+    dimensions = ["product_id", "brand_key", "month"]
+    counts = [
+        F.count("*").alias("reviews"), *_sentiment_counts(),
+        *[F.count_if(F.col("rating") == r).alias(f"rating_{r}") for r in range(6)],
+        F.count_if("do_recommend").alias("recommended"), F.count_if(~F.col("do_recommend")).alias("not_recommended"),
+    ]
+    rows = df.select(
+        "product_id", brand_key(F.col("brand")).alias("brand_key"), F.trunc("review_date", "month").alias("month"), "sentiment", "rating", "do_recommend")
+    used = F.concat_ws("+", *[F.when(F.grouping(d) == 0, d) for d in dimensions])
+    cube = rows.cube(*dimensions).agg(used.alias("used"), *counts)
+    return cube.select(F.when(F.col("used") == "", "total").otherwise(F.col("used")).alias("level"), *cube.columns[:3], *cube.columns[4:])
 
 
 def _sentiment_counts() -> list[Column]:

@@ -12,6 +12,7 @@ from revue.functions.lookup import Lookup
 from revue.operators import features as FT
 from revue.operators import metrics as M
 from revue.operators import models as ML
+from revue.operators.bootstrap import difference_intervals
 from revue.operators.resources import TextResources
 from revue.plans.common import labelled, raw_reviews
 from revue.session import cut_lineage, run_folder
@@ -195,12 +196,11 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_models(spark, data_dir, ("svm",))
-    model = trained.models["svm"]
-    lab = labelled_split(spark, data_dir).where(F.col("split") == "test")
+    lab = labelled_split(spark, data_dir)
+    model = train_models(spark, data_dir, ("svm",), lab).models["svm"]
     m = ML.margin()
     p1 = ML.platt_probability(m, model.settings["platt_a"], model.settings["platt_b"])
-    return model.pipeline.transform(lab).select("review_id", m.alias("margin"), p1.alias("p1"))
+    return model.pipeline.transform(lab.where(F.col("split") == "test")).select("review_id", m.alias("margin"), p1.alias("p1"))
 
 
 def _scored_union(trained: TrainedModels) -> DataFrame:
@@ -216,6 +216,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.compare(_scored_union(trained), {k: MODEL_CLASSES[k] for k in trained.scored}, "model")
 
 
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model is really better than another: an interval for the difference of each metric on the same test reviews."""
+    return difference_intervals(_scored_union(train_models(spark, data_dir)), MODEL_CLASSES)
+
+
 def save_models(spark: SparkSession, trained: TrainedModels, folder: str) -> DataFrame:
     rows = [(name, model.save(spark, f"{folder}/{name}")) for name, model in trained.models.items()]
     return spark.createDataFrame(rows, "model string, path string")

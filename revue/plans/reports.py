@@ -18,7 +18,7 @@ from revue.operators.resources import TextResources
 from revue.plans.common import labelled, prepared, raw_reviews
 from revue.schema import REVIEW_COLUMNS, SELECTED_COLUMNS
 from revue.sources.reviews import read_resource, read_stage, scan_reviews_dir, write_stage
-from revue.session import run_folder
+from revue.session import cut_lineage, run_folder
 
 
 def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +220,16 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.collocations(labelled(spark, data_dir))
 
 
+def word_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and phrases as a word cloud ranks them, for all reviews and for each sentiment."""
+    return explore.word_cloud(cut_lineage(labelled(spark, data_dir).select("cleaned_review", "sentiment")))
+
+
+def review_counts_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment, rating and recommendation counts by product, brand and month, in every combination and in total."""
+    return explore.counts_by_dimension(labelled(spark, data_dir, carry=["product_id"]))
+
+
 def recrawled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recrawled_reviews(raw_reviews(spark, data_dir))
 
