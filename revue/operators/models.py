@@ -3,17 +3,15 @@
 Feature vectors come from MLlib transformers fitted on training rows:
 vocabulary counts (``CountVectorizerModel``), IDF weights and deviation
 scaling (``ElementwiseProduct``), L2 normalization (``Normalizer``) and, for
-the kernel SVM, ``PolynomialExpansion`` weighted so the dot product of two
-expanded vectors equals the polynomial kernel ``(gamma · x·y)³``. Only
+the kernel SVM, a sketch whose dot products estimate the polynomial kernel
+``(gamma · x·y)³`` (see ``revue.operators.kernel_sketch``). Only
 fitted parameters (bounded by the vocabulary and model size) reach the
 driver; training and scoring run as Spark jobs.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -22,10 +20,8 @@ from pyspark.ml.feature import (
     CountVectorizerModel,
     ElementwiseProduct,
     Normalizer,
-    PolynomialExpansion,
     SQLTransformer,
     VectorAssembler,
-    VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices, Vectors
@@ -33,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.operators.cleaning import clean_reviews
-from revue.operators.features import fit_idf, fit_scale, kernel_monomials, row_hash, with_tfidf
+from revue.operators.features import fit_idf, fit_scale, row_hash, with_tfidf
+from revue.operators.kernel_sketch import CubicKernelSketch
 from revue.operators.resources import TextResources
 from revue.session import cut_lineage
 
@@ -45,52 +42,14 @@ CALIBRATION_FOLDS = 5
 MAX_FOREST_DEPTH = 30  # the deepest tree MLlib grows
 
 
-def _primes(n: int) -> list[int]:
-    found: list[int] = []
-    k = 2
-    while len(found) < n:
-        if all(k % p for p in found if p * p <= k):
-            found.append(k)
-        k += 1
-    return found
-
-
-def kernel_slots(spark: SparkSession, dim: int, gamma: float = KERNEL_GAMMA) -> tuple[list[float], dict[tuple[int, ...], int]]:
-    """Weights over ``PolynomialExpansion(degree=3)`` slots giving the map of ``(gamma · x·y)³``,
-    and the slot of each degree-3 monomial (a sorted triple of feature indices).
-
-    Each slot's monomial is identified by expanding a vector of distinct
-    primes: the slot value factors uniquely into its variables. Degree-3
-    slots get ``sqrt(gamma³ · m)`` (``m`` = distinct orderings), others 0.
-    """
-    primes = _primes(dim)
-    combos = {}
-    for size in (1, 2, 3):
-        for combo in itertools.combinations_with_replacement(range(dim), size):
-            combos[math.prod(primes[i] for i in combo)] = combo
-    probe = spark.createDataFrame([(Vectors.dense([float(p) for p in primes]),)], ["x"])
-    expanded = PolynomialExpansion(degree=3, inputCol="x", outputCol="p").transform(probe).first()["p"].toArray()
-    weights, slot_of = [], {}
-    for slot, value in enumerate(expanded):
-        combo = combos[int(round(value))]
-        if len(combo) == 3:
-            m = math.factorial(3) // math.prod(math.factorial(combo.count(i)) for i in set(combo))
-            weights.append(math.sqrt(gamma**3 * m))
-            slot_of[combo] = slot
-        else:
-            weights.append(0.0)
-    return weights, slot_of
-
-
 @dataclass
 class FeatureModel:
-    """Fitted feature preparation: vocabulary, IDF, optional scaling and kernel map."""
+    """Fitted feature preparation: vocabulary, IDF, optional scaling and kernel sketch."""
 
     vocabulary: list[str]
     idf: list[float]
     scale: list[float] | None = None
-    kernel: list[float] | None = None
-    slots: list[int] | None = None
+    kernel_gamma: float | None = None
 
     def stages(self) -> list:
         stages = [
@@ -101,15 +60,13 @@ class FeatureModel:
         ]
         if self.scale is not None:
             stages.append(ElementwiseProduct(scalingVec=Vectors.dense(self.scale), inputCol="tfidf", outputCol="scaled"))
-        if self.kernel is not None:
-            stages.append(PolynomialExpansion(degree=3, inputCol="scaled", outputCol="poly"))
-            stages.append(ElementwiseProduct(scalingVec=Vectors.dense(self.kernel), inputCol="poly", outputCol="kernel_full"))
-            stages.append(VectorSlicer(indices=self.slots, inputCol="kernel_full", outputCol="kernel"))
+        if self.kernel_gamma is not None:
+            stages.append(CubicKernelSketch(inputCol="scaled", outputCol="kernel", gamma=self.kernel_gamma))
         return stages
 
     @property
     def output(self) -> str:
-        if self.kernel is not None:
+        if self.kernel_gamma is not None:
             return "kernel"
         return "scaled" if self.scale is not None else "tfidf"
 
@@ -131,26 +88,10 @@ def fit_features(
         weights = with_tfidf(train, vocab, fitted)
         sd = {r["term"]: r["sd"] for r in fit_scale(weights).collect()}
         model.scale = [1.0 / sd[t] if sd.get(t, 0.0) > 0 else 1.0 for t in terms]
-    if kernel_gamma is not None:
-        model.kernel, slot_of = kernel_slots(spark, len(terms), kernel_gamma)
-        model.slots = sorted(slot_of[combo] for combo in training_monomials(weights, terms))
+    model.kernel_gamma = kernel_gamma
     return model
 
 
-def training_monomials(weights: DataFrame, terms: list[str]) -> list[tuple[int, int, int]]:
-    """Sorted index triples of the degree-3 monomials that are non-zero in some training row.
-
-    A linear model with an L2 penalty keeps a zero weight on a feature that
-    is zero in every training row, so the kernel map keeps only these
-    slots: the fitted model is the same and the optimizer works in far
-    fewer dimensions. At most C(d + 2, 3) triples reach the driver.
-    """
-    index = {t: i for i, t in enumerate(terms)}
-    present = weights.select(F.explode(kernel_monomials(F.col("weights"), 1.0, "weight")).alias("k")).select("k.monomial").distinct()
-    triples = [tuple(sorted(index[t] for t in r["monomial"].split("*"))) for r in present.collect()]
-    return sorted(set(triples))
-
-
 def _reg_param(train: DataFrame, c: float) -> float:
     """MLlib's ``regParam`` for an L2 penalty of ``1/(2C)`` against summed loss."""
     return 1.0 / (c * train.count())

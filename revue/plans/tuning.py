@@ -23,7 +23,8 @@ fit:
   trees of a smaller forest.
 
 The RBF kernel is learnt as a linear SVM over random Fourier features
-(``RBF_COMPONENTS`` of them), an approximation of the exact kernel machine.
+(``RBF_COMPONENTS`` of them) and the polynomial one over tensor sketches, both
+approximations of the exact kernel machine.
 Independent fits run concurrently, ``parallelism`` at a time, like
 MLlib's ``CrossValidator``.
 """
@@ -36,13 +37,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, VectorSlicer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revue.operators import models as ML
-from revue.operators.features import fit_idf, with_tfidf
+from revue.operators.kernel_sketch import CubicKernelSketch
 from revue.operators import tuning as T
 from revue.plans.modelling import labelled_split, vocab
 from revue.session import cut_lineage
@@ -139,7 +138,7 @@ def _logistic_jobs(table: DataFrame, g: Grids, scores: _Scores) -> list:
     return [lambda k=k: run(k) for k in range(g.logistic_folds)]
 
 
-def _svm_jobs(spark: SparkSession, table: DataFrame, g: Grids, slots: list[int], kernel_weights: list[float], scores: _Scores) -> list:
+def _svm_jobs(table: DataFrame, g: Grids, scores: _Scores) -> list:
     settings = _svm_settings(g)
     dim = len(table.select("tfidf").first()["tfidf"])
 
@@ -166,14 +165,9 @@ def _svm_jobs(spark: SparkSession, table: DataFrame, g: Grids, slots: list[int],
 
     def poly(k: int) -> None:
         train, held = fold_rows(k)
-        stages = [
-            PolynomialExpansion(degree=3, inputCol="scaled", outputCol="_poly"),
-            ElementwiseProduct(scalingVec=Vectors.dense(kernel_weights), inputCol="_poly", outputCol="_kfull"),
-            VectorSlicer(indices=slots, inputCol="_kfull", outputCol="kernel"),
-        ]
-        mapped = PipelineModel(stages=stages)
-        train = mapped.transform(train).select("kernel", "label_binary").persist()
-        held = mapped.transform(held).select("kernel", "label_binary")
+        sketch = CubicKernelSketch(inputCol="scaled", outputCol="kernel")
+        train = sketch.transform(train).select("kernel", "label_binary").persist()
+        held = sketch.transform(held).select("kernel", "label_binary")
         products = sorted({_product(c, gamma) for c in g.svm_c for gamma in g.svm_gamma})
         for effective in products:
             value = fit_and_score(train, held, "kernel", effective)
@@ -225,7 +219,7 @@ def _forest_jobs(table: DataFrame, g: Grids, scores: _Scores) -> list:
     ]
 
 
-def _grid_table(spark: SparkSession, data_dir: str, g: Grids) -> tuple[DataFrame, list[str], DataFrame]:
+def _grid_table(spark: SparkSession, data_dir: str, g: Grids) -> DataFrame:
     """Training rows with TF-IDF vectors, both labels and one fold column per model."""
     lab = labelled_split(spark, data_dir)
     train = lab.where(F.col("split") == "train")
@@ -242,25 +236,19 @@ def _grid_table(spark: SparkSession, data_dir: str, g: Grids) -> tuple[DataFrame
     table = T.stratified_folds(table, "label_ternary", g.forest_folds, FOLD_SEED, out="fold_forest")
     table = cut_lineage(table)
     parts = max(1, math.ceil(table.count() / ROWS_PER_PARTITION))
-    return cut_lineage(table.repartition(parts)), fm.vocabulary, train
+    return cut_lineage(table.repartition(parts))
 
 
 def grid_search(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS, parallelism: int = 4) -> DataFrame:
     """``(model, params, mean_accuracy, best)``: one row per model and setting of ``grids``."""
-    table, terms, train = _grid_table(spark, data_dir, grids)
+    table = _grid_table(spark, data_dir, grids)
     table = table.persist()
     scores = _Scores()
     jobs = []
     if "logistic" in grids.models:
         jobs += _logistic_jobs(table, grids, scores)
     if "svm" in grids.models:
-        slots, weights = [], []
-        if "poly" in grids.svm_kernels:
-            weights, slot_of = ML.kernel_slots(spark, len(terms), 1.0)
-            vocabulary = vocab(spark, data_dir)
-            present = with_tfidf(train, vocabulary, fit_idf(train, vocabulary))
-            slots = sorted(slot_of[combo] for combo in ML.training_monomials(present, terms))
-        jobs += _svm_jobs(spark, table, grids, slots, weights, scores)
+        jobs += _svm_jobs(table, grids, scores)
     if "forest" in grids.models:
         jobs += _forest_jobs(table, grids, scores)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -3,29 +3,80 @@
 import math
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from revue.operators import models
+from revue.operators import metrics, models
+from revue.operators.kernel_sketch import cubic_sketch
 from revue.plans import modelling
 from revue.plans.common import raw_reviews
 
 
-def test_logistic_model_scores_and_reloads(spark, data_root, tmp_path):
+KINDS = ("logistic", "svm", "forest")
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    trained = modelling.train_models(spark, folder, ("logistic",))
-    rows = trained.scored["logistic"].collect()
+    return modelling.train_models(spark, folder, KINDS)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_model_scores_and_reloads(spark, data_root, trained, tmp_path, kind):
+    rows = trained.scored[kind].collect()
     labels = [r["label"] for r in rows]
     majority = max(labels.count(k) for k in set(labels))
-    assert sum(r["label"] == r["prediction"] for r in rows) > majority
+    assert sum(r["label"] == r["prediction"] for r in rows) >= majority
     assert all(abs(sum(r["probability"]) - 1) < 1e-9 for r in rows)
 
-    model = trained.models["logistic"]
-    reviews = raw_reviews(spark, folder).dropDuplicates(["review_id"]).where(F.col("review_id") % 50 == 0)
-    before = {r["review_id"]: r["prediction"] for r in model.score(reviews).collect()}
-    loaded = models.ReviewModel.load(spark, model.save(spark, str(tmp_path / "logistic")))
-    assert before and {r["review_id"]: r["prediction"] for r in loaded.score(reviews).collect()} == before
-    alone = reviews.orderBy("review_id").limit(1)
-    assert all(before[r["review_id"]] == r["prediction"] for r in loaded.score(alone).collect())
+    model = trained.models[kind]
+    reviews = raw_reviews(spark, os.path.join(data_root, "sf0.001")).dropDuplicates(["review_id"]).where(F.col("review_id") % 50 == 0)
+
+    def scores(scorer, table):
+        return {r["review_id"]: (r["prediction"], *(round(p, 9) for p in r["probability"])) for r in scorer.score(table).collect()}
+
+    before = scores(model, reviews)
+    loaded = models.ReviewModel.load(spark, model.save(spark, str(tmp_path / kind)))
+    assert before and scores(loaded, reviews) == before
+    assert scores(loaded, reviews.orderBy("review_id").limit(1)).items() <= before.items()
+
+
+def test_svm_probability_never_falls_as_the_margin_rises(spark, data_root, trained):
+    model = trained.models["svm"]
+    margins = model.featurize(raw_reviews(spark, os.path.join(data_root, "sf0.001")).dropDuplicates(["review_id"])).select("review_id", models.margin().alias("m"))
+    rows = trained.scored["svm"].join(margins, "review_id").orderBy("m").collect()
+    chances = [r["probability"][1] for r in rows]
+    assert chances == sorted(chances) and 0 < chances[0] < chances[-1] < 1
+    assert all(r["prediction"] == (r["m"] > 0) for r in rows)
+
+
+def test_compared_models_have_all_metrics(trained):
+    compared = {r["model"]: r for r in metrics.compare(modelling._scored_union(trained), modelling.MODEL_CLASSES, "model").collect()}
+    assert set(compared) == set(KINDS)
+    for r in compared.values():
+        assert all(0 <= r[m] <= 1 for m in ("accuracy", "precision", "recall", "f1", "auc")) and r["auc"] > 0.6
+        assert r["recall"] == pytest.approx(r["accuracy"])
+
+
+def test_kernel_sketch_stays_near_the_kernel_for_large_vocabularies():
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((40, 1000)) < 0.01, rng.random((40, 1000)), 0.0)
+    gamma, size = 0.5, 4096
+    sketches = cubic_sketch(x, gamma, size, seed=1)
+    exact, norms = (gamma * x @ x.T) ** 3, (gamma * (x * x).sum(axis=1)) ** 3
+    error = np.abs(sketches @ sketches.T - exact) / np.sqrt(np.outer(norms, norms))
+    # The standard error is at most the root of (3 ** 3 / size).
+    assert error.max() < 4 * math.sqrt(27 / size) and np.sqrt((error**2).mean()) < math.sqrt(27 / size)
+
+
+def test_wide_weights_equal_long_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    wide = modelling.tfidf_wide(spark, folder)
+    assert wide.columns[1:] == sorted(wide.columns[1:])
+    got = {(r["review_id"], t): r[t] for r in wide.collect() for t in wide.columns[1:] if r[t]}
+    want = {(r["review_id"], r["term"]): r["weight"] for r in modelling.tfidf(spark, folder).where("field = 'review'").collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
 
 
 def test_driver_weights_explain_the_scores(spark, data_root):

@@ -6,12 +6,12 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from revue.operators import models as ML
 from revue.operators import tuning as T
+from revue.operators.kernel_sketch import CubicKernelSketch
 from revue.plans import tuning
 
 
@@ -56,11 +56,9 @@ def test_polynomial_gamma_moves_into_the_penalty(spark):
     x = rng.normal(size=(400, 4))
     y = (x[:, 0] * x[:, 1] * x[:, 2] + 0.3 * rng.normal(size=400) > 0).astype(float)
     df = spark.createDataFrame([(Vectors.dense(r.tolist()), float(t)) for r, t in zip(x, y)], ["x", "label"])
-    poly = PolynomialExpansion(degree=3, inputCol="x", outputCol="p").transform(df)
 
     def predictions(gamma, c):
-        weights, _ = ML.kernel_slots(spark, 4, gamma)
-        mapped = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="p", outputCol="k").transform(poly).persist()
+        mapped = CubicKernelSketch(inputCol="x", outputCol="k", gamma=gamma, size=256).transform(df).persist()
         model = ML.train_linear_svm(mapped, "k", "label", c, max_iter=300)
         return [r.prediction for r in model.transform(mapped).select("prediction").collect()]
 
@@ -103,7 +101,7 @@ def test_settings_that_share_a_fit_score_the_same(small_search):
 
 def test_logistic_scores_match_fold_by_fold_fits(spark, small_search):
     grids, data, rows = small_search
-    table, _, _ = tuning._grid_table(spark, data, grids)
+    table = tuning._grid_table(spark, data, grids)
     for iterations in (2, 300):
         per_fold = []
         for k in range(grids.logistic_folds):
