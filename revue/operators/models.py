@@ -166,10 +166,13 @@ class ReviewModel:
     resources: TextResources
     settings: dict = field(default_factory=dict)
 
-    def featurize(self, raw: DataFrame) -> DataFrame:
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """Rows with non-NULL text and their ``cleaned_review``."""
         rows = raw.where(F.col("text").isNotNull())
-        cleaned = clean_reviews(rows, self.resources, columns={"text": "cleaned_review"}, expand_first=self.settings.get("expand_first", False))
-        return self.pipeline.transform(cleaned)
+        return clean_reviews(rows, self.resources, columns={"text": "cleaned_review"}, expand_first=self.settings.get("expand_first", False))
+
+    def featurize(self, raw: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.clean(raw))
 
     def score(self, raw: DataFrame) -> DataFrame:
         """``(model, review_id, prediction, probability)`` per row with non-NULL text."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from revue.functions.dates import ntz_to_micros, parse_timestamp
 from revue.schema import ANALYSIS_COLUMNS, SELECTED_COLUMNS
+from revue.session import cut_lineage
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -143,23 +144,67 @@ def schema_profile(df: DataFrame) -> DataFrame:
 STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
 
-def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact linear-interpolated quartiles and max per column.
+QUARTILES = [0.25, 0.5, 0.75]
+# Rank error that approximate percentiles may have, as a share of all rows.
+RANK_ERROR = 1e-4
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], shares: list[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column, interpolated between neighbours in order; NULL values don't count.
 
-    ``percentile`` is exact and keeps one counter per distinct value, which
-    stays small for ratings and vote counts.
+    Approximate percentiles of known error enclose each quantile in a narrow
+    range. The values below the range are only counted, and only those inside it are put
+    in order, so that no task holds a whole column even if all its values differ.
     """
+    around = [min(max(s + e, 0.0), 1.0) for s in shares for e in (-2 * RANK_ERROR, 2 * RANK_ERROR)]
+    found = df.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, around, int(1 / RANK_ERROR)).alias("range")).alias(c) for c in columns]).first()
+    # For each column and share: row count, rank wanted, and the range.
+    targets = {
+        (c, i): (found[c]["n"], int((found[c]["n"] - 1) * share), *found[c]["range"][2 * i:2 * i + 2])
+        for c in columns if found[c]["n"] for i, share in enumerate(shares)
+    }
+    if not targets:
+        return {c: [None] * len(shares) for c in columns}
+    outside = df.agg(*[
+        F.struct(
+            F.count_if(F.col(c) < low).alias("below"), F.max(F.when(F.col(c) < low, F.col(c))).alias("before"),
+            F.min(F.when(F.col(c) > high, F.col(c))).alias("after"),
+        ).alias(f"{c}:{i}")
+        for (c, i), (_, _, low, high) in targets.items()
+    ]).first()
+    inside = F.array_compact(F.array(*[
+        F.when(F.col(c).between(low, high), F.struct(F.lit(f"{c}:{i}").alias("target"), F.col(c).cast("double").alias("value")))
+        for (c, i), (_, _, low, high) in targets.items()
+    ]))
+    counted = df.select(F.explode(inside).alias("v")).groupBy("v.target", "v.value").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("target").orderBy("value"))
+    wanted = F.create_map(*[F.lit(x) for (c, i), t in targets.items() for x in (f"{c}:{i}", t[1] + 1 - outside[f"{c}:{i}"]["below"])])
+    ranked = counted.withColumn("upto", upto).withColumn("rank", wanted[F.col("target")])
+    ends = {r["target"]: r for r in ranked.groupBy("target").agg(
+        F.min(F.when(F.col("upto") >= F.col("rank"), F.col("value"))).alias("lower"),
+        F.min(F.when(F.col("upto") > F.col("rank"), F.col("value"))).alias("upper"),
+    ).collect()}
+    result: dict[str, list[float | None]] = {c: [None] * len(shares) for c in columns}
+    for (c, i), (n, rank, _, _) in targets.items():
+        lower, upper, beside = ends[f"{c}:{i}"]["lower"], ends[f"{c}:{i}"]["upper"], outside[f"{c}:{i}"]
+        # One of the two neighbours can lie just outside the range.
+        lower = beside["before"] if beside["below"] > rank else lower
+        upper = beside["after"] if upper is None else upper
+        part = (n - 1) * shares[i] - rank
+        result[c][i] = lower if part == 0 else (1 - part) * lower + part * upper
+    return result
+
+
+def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, exact linear-interpolated quartiles and max per column."""
     columns = columns or ["rating", "num_helpful"]
+    df = cut_lineage(df.select(*columns))
+    quartiles = exact_quantiles(df, columns, QUARTILES)
     aggs = []
     for c in columns:
         x = F.col(c)
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        aggs.append(
-            F.array(
-                F.count(x).cast("double"), F.avg(x), F.stddev_samp(x), F.min(x),
-                q[0], q[1], q[2], F.max(x),
-            ).alias(c)
-        )
+        q = [F.lit(v).cast("double") for v in quartiles[c]]
+        aggs.append(F.array(F.count(x).cast("double"), F.avg(x), F.stddev_samp(x), F.min(x).cast("double"), *q, F.max(x).cast("double")).alias(c))
     wide = df.agg(*aggs)
     stats = F.array(*[F.lit(s) for s in STATISTICS])
     zipped = F.arrays_zip(stats.alias("statistic"), *[F.col(c).alias(c) for c in columns])

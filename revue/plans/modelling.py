@@ -234,7 +234,10 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the three models, load them back and score the raw feed."""
     saved = save_models(spark, train_models(spark, data_dir), run_folder(spark, "models"))
     reviews = raw_reviews(spark, data_dir).dropDuplicates(["review_id"])
-    parts = [ML.ReviewModel.load(spark, r["path"]).score(reviews) for r in saved.collect()]
+    models = [ML.ReviewModel.load(spark, r["path"]) for r in saved.collect()]
+    # The models were saved with the same cleaning settings, so the feed is cleaned once for all.
+    cleaned = cut_lineage(models[0].clean(reviews).select("review_id", "cleaned_review"))
+    parts = [model.scored_columns(model.pipeline.transform(cleaned)) for model in models]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
