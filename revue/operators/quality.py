@@ -13,6 +13,7 @@ from revue.schema import ANALYSIS_COLUMNS, SELECTED_COLUMNS
 from revue.session import cut_lineage
 
 MICROS_PER_DAY = 86_400_000_000
+COPIES_CHUNK = 100_000
 
 
 def select_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -95,14 +96,12 @@ def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     r = rows.alias("r")
     joined = r.join(g, _null_safe_on(r, g, columns), "inner").select(F.col("r.review_id").alias("review_id"), F.col("g.first_id").alias("first_id"))
     later = joined.where(F.col("review_id") > F.col("first_id"))
-    firsts = (
-        joined.where(F.col("review_id") == F.col("first_id"))
-        .groupBy("first_id")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.explode(F.array_repeat(F.col("first_id"), (F.col("n") - 1).cast("int"))).alias("review_id"))
-        .select("review_id", F.col("review_id").alias("first_id"))
-    )
+    # Copies of a first id come back in chunks that are dealt to tasks, however many there are.
+    copies = joined.where(F.col("review_id") == F.col("first_id")).groupBy("first_id").agg((F.count("*") - 1).alias("n")).where(F.col("n") > 0)
+    chunks = copies.select("first_id", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / COPIES_CHUNK))).alias("chunk"))
+    dealt = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first_id", "chunk")
+    size = F.least(F.col("n") - F.col("chunk") * COPIES_CHUNK, F.lit(COPIES_CHUNK)).cast("int")
+    firsts = dealt.select(F.explode(F.array_repeat("first_id", size)).alias("review_id")).select("review_id", F.col("review_id").alias("first_id"))
     return later.unionByName(firsts)
 
 
