@@ -9,19 +9,21 @@ the rows as scalar-subquery lookups. Only the long output form explodes rows.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.functions.binding import let
-from revue.functions.dates import ntz_to_micros
 from revue.functions.lookup import Lookup
 from revue.functions.text import feature_tokens
+from revue.operators.ranking import global_rank
 from revue.operators.resources import check_bounded, lookup_table
 from revue.session import cut_lineage
 
 MAX_VOCABULARY = 100_000
 HASH_BUCKET_SHIFT = 44  # 2^20 buckets of the 64-bit row hash
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def vocabulary(feature_terms: DataFrame) -> DataFrame:
@@ -119,9 +121,15 @@ def train_test_split(df: DataFrame, seed: int = 42, test_share: float = 0.2, key
 
 
 def latest_split(df: DataFrame, test_share: float = 0.2, time: str = "ingested_at", key: str = "review_id") -> DataFrame:
-    """Add ``split``: the latest ``ceil(test_share · n)`` rows by ``time``, then ``key``, are 'test' and all earlier ones 'train'."""
-    first = -ntz_to_micros(F.col(time))
-    return _split_first(df, first, -F.col(key), F.floor(first / MICROS_PER_HOUR), test_share)
+    """Add ``split``: the latest ``ceil(test_share · n)`` rows by ``time``, then ``key``, are 'test' and all earlier ones 'train'.
+
+    Rows without a time are the earliest. Times and keys alone are sorted, by all tasks together.
+    """
+    ranked = global_rank(df.select(time, key), [F.col(time).desc(), F.col(key).desc()], kind="bigint")
+    test_rows = math.ceil(Decimal(str(test_share)) * ranked.count())
+    place = F.struct(time, key)
+    first = ranked.where(F.col("rank") == test_rows).agg(F.max(place)).scalar()
+    return df.withColumn("split", F.when(place >= first, "test").otherwise("train"))
 
 
 def _split_first(df: DataFrame, first: Column, tie: Column, bucket: Column, test_share: float) -> DataFrame:

@@ -10,8 +10,8 @@ from revue.session import cut_lineage
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order`` (a total order).
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order`` (a total order), of type ``kind``.
 
     The rows are range-partitioned and sorted by Spark's distributed sort;
     each sorted partition numbers its rows locally, the per-partition counts
@@ -28,5 +28,5 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, ["_off"])
-    out = numbered.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("int"))
+    out = numbered.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_off") + F.col("_local") + 1).cast(kind))
     return out.drop("_part", "_local", "_off")
