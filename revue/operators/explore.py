@@ -90,7 +90,7 @@ def top_terms_by_sentiment(df: DataFrame, k: int = TOP_K, column: str = "cleaned
     )
 
 
-def _xlogx_ratio(o: Column, e: Column) -> Column:
+def xlogx_ratio(o: Column, e: Column) -> Column:
     """``o ln(o / e)``, 0 for an empty cell or one that the margins leave no room for."""
     return F.when((o > 0) & (e > 0), o * F.log(F.try_divide(o, e))).otherwise(F.lit(0.0))
 
@@ -143,8 +143,8 @@ def collocations_by(
     c1, c2 = F.col("cb").cast("double"), F.col("m") - F.col("cb")
     m = F.col("m")
     g2 = 2.0 * (
-        _xlogx_ratio(o11, r1 * c1 / m) + _xlogx_ratio(o12, r1 * c2 / m)
-        + _xlogx_ratio(o21, r2 * c1 / m) + _xlogx_ratio(o22, r2 * c2 / m)
+        xlogx_ratio(o11, r1 * c1 / m) + xlogx_ratio(o12, r1 * c2 / m)
+        + xlogx_ratio(o21, r2 * c1 / m) + xlogx_ratio(o22, r2 * c2 / m)
     )
     return j.withColumn("score", g2).where(F.col("score") > min_score).select(key, "first", "second", "count", "score")
 

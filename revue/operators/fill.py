@@ -79,12 +79,12 @@ def prepare_reviews(raw: DataFrame, carry: list[str] | None = None) -> DataFrame
     Order: drop duplicates on the twelve analysis columns; fill constants; fill
     the recommend flag with its mode; fill missing dates with the mean
     timestamp; split date and time. ``carry`` keeps extra raw columns (such as
-    ``product_id``) from each group's smallest-id row. City and province,
+    ``product_id`` or ``date_raw``) from each group's smallest-id row. City and province,
     which the source never fills, are not part of the output.
     """
     carry = carry or []
     # Stored, since the mode and the mean read it before the rows themselves do.
-    deduped = cut_lineage(drop_duplicates(raw, ANALYSIS_COLUMNS, carry=carry or None))
+    deduped = cut_lineage(drop_duplicates(raw, ANALYSIS_COLUMNS, carry=[c for c in carry if c not in ANALYSIS_COLUMNS]))
     filled = fill_constants(deduped)
     filled = fill_mode(filled, "do_recommend")
     filled = fill_mean_timestamp(filled)

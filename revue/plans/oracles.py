@@ -370,4 +370,37 @@ WHERE NOT coalesce(rating < 0 OR rating > 5, false) AND NOT coalesce(num_helpful
   SELECT CAST({parsed_ts('s.date_raw')} AS DATE) AS day, {LABEL.replace('compound', 'c.compound')} AS sentiment
   FROM src s JOIN scored c ON c.rid = s.rid)
 WHERE day IS NOT NULL AND sentiment IS NOT NULL GROUP BY day"""
+    q["product_complaints"] = _with(LABELLED, """neg AS (
+  SELECT product_id, review_id, list_distinct(list_filter(string_split(cleaned_review, ' '), lambda x: x <> '')) AS ws FROM lab WHERE sentiment = 'negative'),
+words AS (SELECT product_id, UNNEST(ws) AS term FROM neg),
+own AS (SELECT product_id, count(*) AS reviews FROM neg GROUP BY ALL),
+every AS (SELECT term, count(*) AS reviews FROM words GROUP BY ALL),
+cells AS (
+  SELECT product_id, term, a, own.reviews - a AS b, every.reviews - a AS c, (SELECT count(*) FROM neg) - own.reviews - every.reviews + a AS d
+  FROM (SELECT product_id, term, count(*) AS a FROM words GROUP BY ALL) JOIN own USING (product_id) JOIN every USING (term)),
+terms AS (
+  SELECT *, round(2 * list_sum(list_transform([[a, a + b, a + c], [b, a + b, b + d], [c, c + d, a + c], [d, c + d, b + d]],
+    lambda x: CASE WHEN x[1] = 0 THEN 0 ELSE x[1] * ln(x[1] * (a + b + c + d) / (x[2] * x[3])) END)), 6) AS score
+  FROM cells WHERE a >= 2 AND a * d > b * c)""") + """SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY score DESC, term) AS INTEGER) AS rank,
+  term, a AS reviews, a / (a + b) AS share, c / (c + d) AS share_elsewhere, score FROM terms QUALIFY rank <= 10"""
+    q["product_turning_points"] = _with(LABELLED, f"""timed AS (
+  SELECT l.product_id, CAST({parsed_ts('d.date_raw')} AS DATE) AS day, l.compound FROM lab l JOIN dedup d USING (review_id)
+  WHERE {parsed_ts('d.date_raw')} IS NOT NULL AND l.compound IS NOT NULL),
+halves AS (
+  SELECT s.product_id, s.day, count(*) FILTER (WHERE t.day < s.day) AS n1, count(*) FILTER (WHERE t.day >= s.day) AS n2,
+    avg(t.compound) FILTER (WHERE t.day < s.day) AS m1, avg(t.compound) FILTER (WHERE t.day >= s.day) AS m2,
+    var_pop(t.compound) AS v, min(t.compound) < max(t.compound) AS varies
+  FROM (SELECT DISTINCT product_id, day FROM timed) s JOIN timed t USING (product_id) GROUP BY ALL)""") + """SELECT product_id, day, n1 AS reviews_before,
+  n2 AS reviews_after, m1 AS mean_before, m2 AS mean_after, round(n1 * n2 / (n1 + n2) * (m2 - m1) * (m2 - m1) / v, 6) AS score
+FROM halves WHERE n1 >= 20 AND n2 >= 20 AND varies QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY score DESC, day) = 1"""
+    q["extend_lexicon"] = _with(
+        FEED, DEDUP, "src AS (SELECT review_id AS rid, text FROM dedup WHERE text IS NOT NULL AND rating BETWEEN 1 AND 5)",
+        cleaned("src", "text", "cleaned_review"), """rated AS (
+  SELECT d.rating, list_distinct(list_filter(string_split(c.cleaned_review, ' '), lambda x: x <> '')) AS ws FROM cleaned_review c JOIN dedup d ON d.review_id = c.rid),
+words AS (SELECT UNNEST(ws) AS word, rating FROM rated),
+lifts AS (SELECT word, count(*) AS n, avg(rating) - (SELECT avg(rating) FROM rated) AS lift FROM words GROUP BY word),
+worth AS (SELECT sum(n * valence * lift) / sum(n * lift * lift) AS s FROM lifts JOIN lexicon USING (word))""",
+    ) + """SELECT word, valence, false AS added, coalesce(n, 0) AS reviews, s * lift AS by_stars FROM lexicon LEFT JOIN lifts USING (word), worth
+UNION ALL SELECT word, s * lift, true, n, s * lift FROM lifts, worth WHERE n >= 100 AND abs(s * lift) >= 1
+  AND word NOT IN (SELECT word FROM lexicon UNION ALL SELECT word FROM modifiers UNION ALL SELECT word FROM stopwords)"""
     return q

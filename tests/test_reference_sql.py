@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle_compare import compare, duckdb_tables
-from revue.plans import evaluation, modelling, reports, stages, streams
+from revue.plans import evaluation, insights, modelling, reports, stages, streams
 from revue.plans.oracles import reference_sql
 
 QUERIES = {
@@ -54,6 +54,9 @@ QUERIES = {
     "weighted_metrics": evaluation.weighted_metrics,
     "classification_report": evaluation.classification_report,
     "roc_auc": evaluation.roc_auc,
+    "product_complaints": insights.product_complaints,
+    "product_turning_points": insights.product_turning_points,
+    "extend_lexicon": insights.extend_lexicon,
     "data_quality_report": reports.data_quality_report,
     "late_arrivals": reports.late_arrivals,
     "recrawled_reviews": reports.recrawled_reviews,
