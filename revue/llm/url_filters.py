@@ -8,15 +8,20 @@ advance together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revue.operators.resources import check_bounded
+
 ALLOW, BLOCK = "allow", "block"
+PORT = re.compile(r":[0-9]*$")
 
 
 @dataclass(frozen=True)
@@ -32,13 +37,44 @@ class SiteRule:
         return self.host + self.path
 
 
-# Globs over host and path in lower case: gambling, adult and shop pages, downloads, log-ins and endless calendars.
+# Words that block a URL where they stand alone between separators: gambling, adult pages, and pirated or fake goods.
+BLOCKED_WORDS = (
+    "casino", "casinos", "poker", "gambling", "betting", "sportsbook", "jackpot", "lottery", "porn", "porno", "xxx", "escorts", "viagra", "torrent", "torrents",
+    "warez",
+)
+# Globs over canonical URLs: log-ins, shop and search pages, endless calendars, downloads, media and advertisements.
 BLOCKED_GLOBS = (
-    "*casino*", "*poker*", "*gambling*", "*betting*", "*jackpot*", "*lottery*", "*porn*", "*xxx*", "*escort*", "*viagra*",
-    "*/login*", "*/signin*", "*/signup*", "*/register*", "*/logout*", "*/wp-admin/*", "*/cart/*", "*/checkout/*", "*/basket/*",
-    "*/search/*", "*/calendar/????/*", "*/tag/*/page/*", "*/cgi-bin/*", "*.zip", "*.exe", "*.iso", "*.dmg", "*.tar.gz",
-    "*.jpg", "*.jpeg", "*.png", "*.gif", "*.mp3", "*.mp4", "*.avi", "ads.*", "*.ads.*", "*/ads/*", "*torrent*", "*warez*",
+    *[glob for word in BLOCKED_WORDS for glob in (word, f"{word}^*", f"*^{word}^*", f"*^{word}")],
+    "*/login^*", "*/login", "*/signin^*", "*/signin", "*/signup^*", "*/signup", "*/register^*", "*/register", "*/logout^*", "*/logout",
+    "*/wp-admin/*", "*/cart/*", "*/checkout/*", "*/basket/*", "*/search/*", "*/calendar/????/*", "*/tag/*/page/*", "*/cgi-bin/*",
+    "*.zip", "*.exe", "*.iso", "*.dmg", "*.tar.gz", "*.jpg", "*.jpeg", "*.png", "*.gif", "*.mp3", "*.mp4", "*.avi", "ads.*", "*.ads.*", "*/ads/*",
 )
+MAX_GLOBS = 20_000
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+
+
+def read_globs(table: DataFrame, column: str = "glob") -> tuple[str, ...]:
+    """The distinct globs of a rule table in order, checked to be few enough to ship with tasks; null and empty ones are skipped."""
+    globs = table.filter(F.col(column) != "").select(column).distinct()
+    return tuple(sorted(r[0] for r in check_bounded(globs, "globs", MAX_GLOBS).collect()))
+
+
+def canonical_url(host: str, path: str) -> str:
+    """Host and path as one text that is the same for every way to write them.
+
+    Percent codes are decoded, letters are in lower case; the user, port and last dot of the
+    host are gone, and so are empty, ``.`` and ``..`` segments of the path.
+    """
+    host = PORT.sub("", unquote(host).rpartition("@")[2]).rstrip(".")
+    *folders, page = unquote(path).split("/")
+    kept: list[str] = []
+    for folder in [*folders, page] if page in (".", "..") else folders:
+        if folder == "..":
+            del kept[-1:]
+        elif folder not in ("", "."):
+            kept.append(folder)
+    page = "" if page in (".", "..") else page
+    return "/".join([host, *kept, page]).lower() if path else host.lower()
 
 
 def host_of(url: Column) -> Column:
@@ -61,7 +97,8 @@ def longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Colum
 
 
 class GlobAutomaton:
-    """Glob patterns over whole strings: ``*`` any run, ``?`` any one character, the rest itself."""
+    """Glob patterns over whole strings: ``*`` any run, ``?`` any one character, ``^`` one ASCII character
+    that is no letter or digit, the rest itself."""
 
     def __init__(self, globs: Sequence[str]):
         # One state before the first character and one after each; runs of stars are one star.
@@ -81,9 +118,12 @@ class GlobAutomaton:
         self.start, self.loops = self._mask(starts), self._mask(stars)
         self.ends = [self._mask([e]) for e in ends]
         any_one = [p for p, c in places if c == "?"]
-        characters = sorted({c for _, c in places if c != "?"})
+        separators = [p for p, c in places if c == "^"]
+        characters = sorted({c for _, c in places if c not in "?^"} | set(SEPARATORS if separators else ""))
         self.points = np.array([ord(c) for c in characters], dtype=np.uint32)
-        self.masks = np.stack([self._mask(any_one + [p for p, own in places if own == c]) for c in characters] + [self._mask(any_one)])
+        self.masks = np.stack([
+            self._mask(any_one + (separators if c in SEPARATORS else []) + [p for p, own in places if own == c != "^"]) for c in characters
+        ] + [self._mask(any_one)])
 
     def _mask(self, bits: Sequence[int]) -> np.ndarray:
         mask = np.zeros(self.words, dtype=np.uint64)
@@ -117,29 +157,30 @@ class GlobAutomaton:
         return found
 
 
-def first_glob(text: Column, globs: Sequence[str]) -> Column:
-    """The first glob that fits the whole text, or null; a null text fits none."""
+def first_glob(host: Column, path: Column, globs: Sequence[str]) -> Column:
+    """The first glob that fits the whole canonical URL, or null; a null host or path fits none."""
     @F.pandas_udf("string")
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def match(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         automaton = GlobAutomaton(globs)
         names = np.array([*globs, None], dtype=object)
-        for batch in batches:
-            found = automaton.first_match(batch.fillna("").tolist())
-            yield pd.Series(np.where(batch.isna(), None, names[found]), dtype=object)
+        for hosts, paths in batches:
+            missing = hosts.isna() | paths.isna()
+            found = automaton.first_match([canonical_url(h, p) for h, p in zip(hosts.fillna(""), paths.fillna(""))])
+            yield pd.Series(np.where(missing, None, names[found]), dtype=object)
 
-    return match(text) if globs else F.lit(None).cast("string")
+    return match(host, path) if globs else F.lit(None).cast("string")
 
 
 def judge(pages: DataFrame, rules: Sequence[SiteRule], globs: Sequence[str] = BLOCKED_GLOBS, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``glob`` and ``verdict`` of each row's URL; columns of these names are replaced.
 
     The longest fitting site rule decides; else the URL is blocked if a glob
-    fits its host and path in lower case, and allowed otherwise. A null URL or
+    fits its canonical form, and allowed otherwise. A null URL or
     one without ``://`` has an empty host and path and is allowed.
     """
     parts = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     number = longest_rule(F.col("host"), F.col("path"), rules)
-    found = parts.withColumns({"rule": number, "glob": first_glob(F.lower(F.concat("host", "path")), globs)})
+    found = parts.withColumns({"rule": number, "glob": first_glob(F.col("host"), F.col("path"), globs)})
     names, verdicts = F.array(*[F.lit(r.name) for r in rules]), F.array(*[F.lit(r.verdict) for r in rules])
     return found.withColumns({
         "rule": F.get(names, F.col("rule")) if rules else F.lit(None).cast("string"),
