@@ -1,8 +1,8 @@
 """Streaming jobs over the feed folder, drained and read back as tables.
 
-The feed file of a data folder is read as a file stream; each job keeps its
-checkpoint and sink in a fresh run folder, drains what is delivered and
-returns the sink read back.
+The feed table of a data folder, be it one file or a folder of files, is read as a
+file stream; each job keeps its checkpoint and sink in a fresh run folder, drains what
+is delivered and returns the sink read back.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from revue.operators.resources import TextResources
 from revue.session import run_folder
 from revue.streaming import feed as S
 
-FEED_FILE = "product_reviews.parquet"
+# A glob for exactly this name: file streams take a single file only from a glob.
+FEED_TABLE = "product_reviews.parque[t]"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_feed(spark, data_dir, pattern=FEED_FILE, files_per_batch=1)
+    return S.read_feed(spark, f"{data_dir.rstrip('/')}/{FEED_TABLE}")
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

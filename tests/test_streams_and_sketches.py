@@ -6,12 +6,15 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from revue.operators import sketches
 from revue.operators.resources import TextResources
 from revue.operators.spelling import correct_column
+from revue.plans import streams
 from revue.schema import REVIEW_SCHEMA
+from revue.session import table_path
 from revue.streaming import feed as S
 
 
@@ -39,6 +42,22 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert spark.read.parquet(sink).count() == 4
 
 
+@pytest.fixture(scope="module")
+def split_feed(spark, data_root):
+    """A data folder whose feed table is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("contractions", "stopwords", "lemmas", "lexicon", "modifiers"):
+        spark.read.parquet(table_path(os.path.join(data_root, "sf0.001"), name)).write.parquet(table_path(folder, name))
+    rows = spark.createDataFrame(_rows([1, 2, 3, 3], 1), REVIEW_SCHEMA)
+    rows.repartition(3, "review_id").write.parquet(table_path(folder, "product_reviews"))
+    return folder
+
+
+def test_daily_sentiment_reads_a_feed_of_many_files(spark, split_feed):
+    (day,) = streams.stream_daily_sentiment(spark, split_feed).collect()
+    assert (day.day, day.positive + day.negative + day.neutral) == (dt.date(2016, 1, 2), 3)
+
+
 def test_daily_sentiment_updates_late_days(spark, data_root):
     res = TextResources.load(spark, os.path.join(data_root, "sf0.001"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
