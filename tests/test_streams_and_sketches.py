@@ -66,6 +66,11 @@ def test_scoring_stream_reads_a_feed_of_many_files(spark, split_feed):
     assert sorted(r.review_id for r in streams.stream_sentiment_scoring(spark, split_feed).collect()) == [1, 2, 3]
 
 
+def test_delivery_counts_read_a_feed_of_many_files(spark, split_feed):
+    (day,) = streams.stream_delivery_counts(spark, split_feed).collect()
+    assert (day.deliveries, day.distinct_reviews) == (4, 3)
+
+
 def test_daily_sentiment_updates_late_days(spark, data_root):
     res = TextResources.load(spark, os.path.join(data_root, "sf0.001"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
