@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from revue.session import cut_lineage
 
-DISTINCT_RSD = 0.01
+DISTINCT_BITS = 14  # 2^14 registers: a relative standard error below 1%
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_COUNTERS = 1999
 TOP_TERMS = 200
 
 
 def distinct_per_key(df: DataFrame, key: str, column: str, out: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``column`` values per ``key``.
+    """HyperLogLog estimate of distinct non-null ``column`` values per ``key``.
 
     Sketches combine map-side, so a key holding a large share of the rows
-    costs one sketch per partition, not a shuffle of its rows.
+    costs one sketch per partition, not a shuffle of its rows. A sketch grows with its
+    values up to a fixed size, so many keys with few values each need little memory.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(column, rsd=DISTINCT_RSD).alias(out))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_BITS)).alias(out))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], ps: list[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -12,7 +12,7 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
 def approx_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct handles per product by HyperLogLog++ (1% relative standard error)."""
+    """Distinct handles per product by HyperLogLog (below 1% relative standard error)."""
     return sketches.distinct_per_key(raw_reviews(spark, data_dir), "product_id", "username", "reviewers")
 
 
