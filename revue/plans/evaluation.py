@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revue.operators import metrics as M
 from revue.plans.common import labelled
+from revue.session import cut_lineage, stored
 
 TASK_CLASSES = {"binary": [0, 1], "ternary": [-1, 0, 1]}
 
@@ -43,7 +44,8 @@ def stars_as_predictions(lab: DataFrame) -> DataFrame:
 
 
 def scored_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stars_as_predictions(labelled(spark, data_dir))
+    # Stored, since both tasks read the labels, and some metrics more than once.
+    return stars_as_predictions(stored(labelled(spark, data_dir).select("review_id", "rating", "sentiment", "sentiment_binary", "sentiment_multiple")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    cm = M.confusion_matrix(scored_by_stars(spark, data_dir), TASK_CLASSES, "task")
+    cm = cut_lineage(M.confusion_matrix(scored_by_stars(spark, data_dir), TASK_CLASSES, "task"))
     return M.weighted_metrics(cm, "task")
 
 
@@ -64,5 +66,5 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    cm = M.confusion_matrix(scored_by_stars(spark, data_dir), TASK_CLASSES, "task")
+    cm = cut_lineage(M.confusion_matrix(scored_by_stars(spark, data_dir), TASK_CLASSES, "task"))
     return M.classification_report(cm, "task")
