@@ -11,6 +11,7 @@ from revue.session import stored
 
 JOBS = [
     evaluation.classification_report,
+    evaluation.confusion_matrix,
 ]
 
 
