@@ -12,6 +12,7 @@ from revue.session import stored
 JOBS = [
     evaluation.classification_report,
     evaluation.confusion_matrix,
+    evaluation.accuracy,
 ]
 
 
