@@ -13,6 +13,7 @@ JOBS = [
     evaluation.classification_report,
     evaluation.confusion_matrix,
     evaluation.accuracy,
+    evaluation.roc_auc,
 ]
 
 
