@@ -14,6 +14,7 @@ JOBS = [
     evaluation.confusion_matrix,
     evaluation.accuracy,
     evaluation.roc_auc,
+    evaluation.weighted_metrics,
 ]
 
 
