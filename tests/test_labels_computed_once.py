@@ -36,7 +36,7 @@ def test_stripped_text_is_searched_only_for_forms_that_it_can_hold(spark):
     assert {(r["pattern_"], r["all_"]) for r in rows} == {("i do not know",) * 2, ("",) * 2, (None,) * 2}
 
 
-@pytest.mark.parametrize("job", [modelling.train_test_split, modelling.model_drift], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [modelling.train_test_split, modelling.model_drift, modelling.select_feature_terms], ids=lambda job: job.__name__)
 def test_labels_are_not_computed_again_for_their_filter(spark, data_root, capsys, monkeypatch, job):
     written = []
     monkeypatch.setattr(modelling, "stored", lambda df: written.append(df) or stored(df))
