@@ -15,6 +15,7 @@ JOBS = [
     evaluation.accuracy,
     evaluation.roc_auc,
     evaluation.weighted_metrics,
+    modelling.tfidf_wide,
 ]
 
 
