@@ -16,6 +16,7 @@ JOBS = [
     evaluation.roc_auc,
     evaluation.weighted_metrics,
     modelling.tfidf_wide,
+    insights.product_turning_points,
 ]
 
 
