@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revue.session import cut_lineage
+
 MIN_LENGTH = 3
 
 
@@ -40,7 +42,8 @@ def extend_lemmas(words: DataFrame, lemmas: DataFrame, known: DataFrame, fixed:
     """
     given = lemmas.select("form", "lemma", F.lit(False).alias("added"))
     taken = lemmas.select(F.col("form").alias("word")).union(fixed.select("word"))
-    new = words.distinct().join(taken, "word", "left_anti")
+    # Stored, since both the rules and the result read the words found.
+    new = cut_lineage(words.distinct()).join(taken, "word", "left_anti")
     rows = given.unionByName(new.select(F.col("word").alias("form"), F.lit(None).cast("string").alias("lemma"), F.lit(True).alias("added")))
     candidates = rows.select("form", F.posexplode(base_candidates(F.col("form"))).alias("place", "word")).where(F.length("word") >= MIN_LENGTH)
     by_rule = candidates.join(known.select("word").distinct(), "word").groupBy("form").agg(F.min_by("word", "place").alias("by_rule"))

@@ -17,6 +17,7 @@ JOBS = [
     evaluation.weighted_metrics,
     modelling.tfidf_wide,
     insights.product_turning_points,
+    reports.extend_lemmas,
 ]
 
 
