@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from revue.functions.lookup import Lookup
 from revue.functions.text import expand_contractions
+from revue.operators import topics
 from revue.operators.resources import contraction_pattern, lookup_table
 from revue.plans import evaluation, insights, modelling, reports
-from revue.session import stored
+from revue.session import cut_lineage, stored
 
 JOBS = [
     evaluation.classification_report,
@@ -47,3 +48,12 @@ def test_labels_are_not_computed_again_for_their_filter(spark, data_root, capsys
     written[0].explain()
     plan = capsys.readouterr().out.splitlines()
     assert any("lower(" in line for line in plan) and not any(" Filter " in line and "lower(" in line for line in plan)
+
+
+def test_topics_clean_each_review_once(spark, data_root, capsys, monkeypatch):
+    kept = []
+    monkeypatch.setattr(topics, "cut_lineage", lambda df: kept.append(df) or cut_lineage(df.limit(0)))
+    insights.review_topics(spark, f"{data_root}/sf0.001")
+    kept[0].explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("lower(") == 1
