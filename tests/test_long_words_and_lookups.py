@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from revue.functions.lookup import Lookup
-from revue.functions.text import tokenize
+from revue.functions.text import strip_digits, strip_punctuation, strip_punctuation_and_digits, tokenize
 from revue.operators.resources import lookup_table
 from revue.operators.spelling import LONG_WORD, correct_column
 
@@ -77,3 +77,16 @@ def test_lookup_finds_every_key_of_a_large_table(spark):
 def test_cannot_is_two_tokens(spark):
     row = spark.range(1).select(tokenize(F.lit("i cannot cannots")).alias("t")).first()
     assert row["t"] == ["i", "can", "not", "cannots"]
+
+
+def test_stripping_in_one_pass_equals_both_steps_for_every_character(spark):
+    codes = [c for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    texts = spark.createDataFrame([("".join(f"a{chr(c)}" for c in codes[i:i + 4096]),) for i in range(0, len(codes), 4096)], "t string")
+    apart = strip_digits(strip_punctuation(F.col("t")))
+    assert texts.where(strip_punctuation_and_digits(F.col("t")) != apart).isEmpty()
+
+
+def test_tokens_end_at_every_white_space(spark):
+    spaces = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000 and chr(c).isspace()]
+    row = spark.createDataFrame([("".join(f"a{s}" for s in spaces) + "a\u200bb",)], "t string").select(tokenize(F.col("t")).alias("t")).first()
+    assert row["t"] == ["a"] * len(spaces) + ["a\u200bb"]
